@@ -162,3 +162,6 @@ joined AS (
 SELECT {_MF_COLS} FROM joined
 WHERE {" AND ".join(c + " IS NOT NULL" for c in MONTHLY_FEATURE_COLUMNS)}
   AND {" AND ".join(f"NOT isnan({c})" for c in _MF_DOUBLES)}"""
+
+
+DAILY_TRAFFIC_ROLLUP_SQL = _rollup_sql("traffic_daily", P.DAILY_COUNTS)
