@@ -112,6 +112,10 @@ def test_vif_matches_direct_least_squares(spark, sf001):
     got_c = {r.feature: r.vif for r in profile.vif_centered(spark, sf001).collect()}
     for i, name in enumerate(P.FEATURES):
         y, others = x[:, i], np.delete(x, i, axis=1)
+        if not y.any():
+            # an all-zero column: infinite uncentered, undefined centered
+            assert got_u[name] == float("inf") and got_c[name] is None
+            continue
         coef, *_ = np.linalg.lstsq(others, y, rcond=None)
         r2u = 1 - np.sum((y - others @ coef) ** 2) / np.sum(y ** 2)
         assert got_u[name] == pytest.approx(1 / (1 - r2u), rel=1e-6)
