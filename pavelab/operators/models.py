@@ -136,15 +136,17 @@ def fit_partitions(n_rows: int, rows_per_partition: int = 200_000, max_partition
     return max(1, min(max_partitions, -(-n_rows // rows_per_partition)))
 
 
-def stable_order(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+def stable_order(df: DataFrame, partitions: int) -> DataFrame:
     """Fix the partitioning and row order the seeded learners see.
 
     Bootstrap samples and split sketches of MLlib trees depend on which rows
-    share a partition and in what order; hashing on the keys into a count
+    share a partition and in what order; hashing whole rows into a count
     derived from the data (not from the cluster) and sorting within
-    partitions makes a seeded fit repeatable on any cluster size.
+    partitions makes a seeded fit repeatable on any cluster size. Hashing
+    the whole row, not a section key, keeps a section that holds a large
+    share of the rows from landing in one partition.
     """
-    return df.repartition(partitions, *keys).sortWithinPartitions(*df.columns)
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def tune(

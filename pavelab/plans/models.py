@@ -46,7 +46,7 @@ def _model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     train = training_rows(spark, data_dir)
     cols = list(P.ROW_KEYS) + [P.TARGET] + list(P.FEATURES) + ["fold"]
     parts = M.fit_partitions(train.count())
-    train = M.stable_order(train.select(*cols), list(P.ROW_KEYS), parts)
+    train = M.stable_order(train.select(*cols), parts)
     test = held_out_rows(spark, data_dir).select(*cols)
     return train, test
 

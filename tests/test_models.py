@@ -117,3 +117,39 @@ def test_fit_partitions_grow_with_rows():
     assert M.fit_partitions(10) == 1
     assert M.fit_partitions(200_001) == 2
     assert M.fit_partitions(10**12) == 4096
+
+
+def _elastic_net_cd(z, y, lam, alpha, iters=20000, tol=1e-13):
+    """Coordinate descent on (1/2n)|y - b - Zw|^2 + lam*alpha*|w|_1
+    + lam*(1 - alpha)/(2s)*|w|^2, the stated objective times s^2."""
+    n, p = z.shape
+    s = y.std()
+    yc = y - y.mean()
+    w = np.zeros(p)
+    r = yc.copy()
+    norms = (z * z).sum(axis=0) / n
+    for _ in range(iters):
+        biggest = 0.0
+        for j in range(p):
+            if norms[j] == 0:
+                continue
+            rho = z[:, j] @ (r + z[:, j] * w[j]) / n
+            new = np.sign(rho) * max(abs(rho) - lam * alpha, 0.0) / (norms[j] + lam * (1 - alpha) / s)
+            r -= z[:, j] * (new - w[j])
+            biggest = max(biggest, abs(new - w[j]))
+            w[j] = new
+        if biggest < tol:
+            break
+    return y.mean(), w
+
+
+@pytest.mark.parametrize("lam,alpha", [(0.1, 0.5), (0.3, 1.0)])
+def test_elastic_net_matches_coordinate_descent(spark, sf001, lam, alpha):
+    x, y = _xy(spark, sf001, P.LINEAR_FEATURES)
+    b, w = _elastic_net_cd(_standardize(x), y, lam, alpha)
+    train, _ = models._model_input(spark, sf001)
+    setting = {"reg_param": lam, "elastic_net_param": alpha}
+    lr = M.regressor_stage(M.fit_single(train, "linear", P.LINEAR_FEATURES, P.TARGET, setting))
+    got = lr.coefficients.toArray()
+    assert np.linalg.norm(got - w) <= 1e-3 * np.linalg.norm(w)
+    assert ((np.abs(got) < 1e-6) == (np.abs(w) < 1e-6)).all()
