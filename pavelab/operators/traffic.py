@@ -26,6 +26,7 @@ def rollup_period(
     keys: Sequence[str],
     measures: Sequence[str],
     total: str | None = "TOTAL_VOLUME",
+    normalized: bool = False,
 ) -> DataFrame:
     """Sum each measure per key group, with ids normalized first.
 
@@ -34,7 +35,7 @@ def rollup_period(
     shuffle, so a station holding a large share of the rows costs one
     partial row per task, not a hot reducer.
     """
-    typed = df.withColumn("SHRP_ID", normalize_id("SHRP_ID"))
+    typed = df if normalized else df.withColumn("SHRP_ID", normalize_id("SHRP_ID"))
     out = typed.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     if total:
         out = out.withColumn(total, row_total(measures))

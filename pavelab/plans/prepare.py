@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pavelab import presets as P
-from pavelab.functions import is_complete, null_count
+from pavelab.functions import null_count
 from pavelab.operators.clean import clean_surveys, in_states, split_quarantine
 from pavelab.operators.integrate import (
     enrich_complete,
@@ -26,15 +26,12 @@ from pavelab.operators.integrate import (
 )
 from pavelab.plans.sql_common import (
     ALL_STATES_CTES,
-    CLIMATE_SQL,
     FT_COLUMNS_SQL,
     PREP_CTES,
     STUDY_STATES_SQL,
-    TRAFFIC_SQL,
     date_sql,
-    norm_sql,
 )
-from pavelab.sources import load_raw_tables, read_csv_typed, read_raw, write_csv
+from pavelab.sources import RAW_SCHEMAS, load_raw_tables, read_csv_typed, read_raw, write_csv
 from pavelab.sources.storage import stored_path, write_stored
 
 log = logging.getLogger(__name__)
@@ -323,8 +320,7 @@ def feature_table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     ft = feature_table(spark, data_dir)
     cols = list(P.FEATURE_TABLE_COLUMNS)
     top = ft.orderBy(*cols).limit(n)
-    from pyspark.sql import Window
-
+    # n rows: the global window is tiny.
     w = Window.orderBy(*cols)
     return top.select(F.row_number().over(w).cast("int").alias("row_no"), *cols)
 
@@ -334,11 +330,8 @@ FROM feature_table ORDER BY {FT_COLUMNS_SQL} LIMIT 5"""
 
 
 def feature_table_schema() -> StructType:
-    from pavelab.sources.tables import RAW_SCHEMAS
-
+    """Declared types of the 27 feature-table columns."""
     fields = {f.name: f.dataType for s in RAW_SCHEMAS.values() for f in s.fields}
-    from pyspark.sql.types import StructField
-
     return StructType([StructField(c, fields[c], True) for c in P.FEATURE_TABLE_COLUMNS])
 
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavelab import presets as P
-from pavelab.functions import normalize_id
-from pavelab.operators.integrate import complete_rows
+from pavelab.functions import is_complete, normalize_id, row_total
+from pavelab.operators.integrate import complete_rows, normalized_bridge, region_surveys
 from pavelab.operators.traffic import rollup_period, union_evolving
 from pavelab.plans.sql_common import PREP_CTES, norm_sql
 from pavelab.sources import load_raw_tables, read_raw
 from pavelab.sources.storage import write_stored
-from pavelab.operators.integrate import region_surveys
 
 PERIOD_KEYS = ("STATE_CODE", "SHRP_ID", "YEAR", "MONTH")
 
@@ -122,9 +121,6 @@ MONTHLY_FEATURE_COLUMNS = (
 def monthly_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_raw_tables(spark, data_dir)
     surveys = region_surveys(raw.rutting, P.STUDY_STATES)
-    from pavelab.functions import is_complete
-    from pavelab.operators.integrate import normalized_bridge
-
     s = surveys.where(
         F.col("SHRP_ID").isNotNull()
         & F.col("YEAR").isNotNull()
@@ -134,10 +130,14 @@ def monthly_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, measures in P.CLIMATE_TABLES.items():
         side = raw.climate[t].select(*P.CLIMATE_KEYS, *measures)
         out = out.join(complete_rows(side, measures), list(P.CLIMATE_KEYS))
-    counts = complete_rows(
-        daily_traffic_monthly_rollup(spark, data_dir).select(*PERIOD_KEYS, *MONTHLY_TRUCK_CLASSES),
-        MONTHLY_TRUCK_CLASSES,
-    )
+    # Only surveyed section-months are rolled up: the semi-join trims the
+    # largest table before its aggregation (Spark broadcasts the key set
+    # when its measured size allows, and shuffles it otherwise).
+    surveyed = s.select(*PERIOD_KEYS).distinct()
+    daily = daily_extracts(spark, data_dir).withColumn("SHRP_ID", normalize_id("SHRP_ID"))
+    daily = daily.join(surveyed, list(PERIOD_KEYS), "left_semi")
+    rolled = rollup_period(daily, PERIOD_KEYS, P.DAILY_COUNTS, normalized=True)
+    counts = complete_rows(rolled.select(*PERIOD_KEYS, *MONTHLY_TRUCK_CLASSES), MONTHLY_TRUCK_CLASSES)
     return out.join(counts, list(PERIOD_KEYS)).select(*MONTHLY_FEATURE_COLUMNS)
 
 
@@ -165,3 +165,90 @@ WHERE {" AND ".join(c + " IS NOT NULL" for c in MONTHLY_FEATURE_COLUMNS)}
 
 
 DAILY_TRAFFIC_ROLLUP_SQL = _rollup_sql("traffic_daily", P.DAILY_COUNTS)
+
+
+# ------------------------------------------------ cross-source traffic checks
+
+SHARED_CLASSES = tuple(f"{k:02d}" for k in list(range(1, 14)) + [15])
+
+
+def traffic_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and monthly count sources side by side per section and month.
+
+    Both are summed over the classes both sources carry (1 to 13 and 15):
+    ``daily_volume`` from all daily extracts, ``monthly_volume`` from the
+    monthly table (directions and repeats included), each null when any of
+    its class sums is null. One row per section-month in either source.
+    """
+    daily = daily_traffic_monthly_rollup(spark, data_dir).select(
+        *PERIOD_KEYS, row_total([f"COUNT{k}" for k in SHARED_CLASSES]).alias("daily_volume")
+    )
+    monthly = monthly_traffic_rollup(spark, data_dir).select(
+        *PERIOD_KEYS, row_total([f"CT_SUM_{k}" for k in SHARED_CLASSES]).alias("monthly_volume")
+    )
+    both = daily.withColumn("in_daily", F.lit(True)).join(
+        monthly.withColumn("in_monthly", F.lit(True)), list(PERIOD_KEYS), "full"
+    )
+    return both.select(
+        *PERIOD_KEYS,
+        F.coalesce("in_daily", F.lit(False)).alias("in_daily"),
+        F.coalesce("in_monthly", F.lit(False)).alias("in_monthly"),
+        "daily_volume",
+        "monthly_volume",
+        (F.col("daily_volume") - F.col("monthly_volume")).alias("difference"),
+    )
+
+
+TRAFFIC_SOURCE_AGREEMENT_SQL = f"""WITH u AS ({UNION_DAILY_EXTRACTS_SQL}),
+d AS ({_rollup_sql("u", P.DAILY_COUNTS)}),
+m AS ({_rollup_sql("traffic_monthly", P.MONTHLY_COUNTS)}),
+dv AS (SELECT STATE_CODE, SHRP_ID, YEAR, MONTH, {" + ".join(f"COUNT{k}" for k in SHARED_CLASSES)} AS daily_volume FROM d),
+mv AS (SELECT STATE_CODE, SHRP_ID, YEAR, MONTH, {" + ".join(f"CT_SUM_{k}" for k in SHARED_CLASSES)} AS monthly_volume FROM m)
+SELECT coalesce(dv.STATE_CODE, mv.STATE_CODE) AS STATE_CODE, coalesce(dv.SHRP_ID, mv.SHRP_ID) AS SHRP_ID,
+  coalesce(dv.YEAR, mv.YEAR) AS YEAR, coalesce(dv.MONTH, mv.MONTH) AS MONTH,
+  dv.STATE_CODE IS NOT NULL AS in_daily, mv.STATE_CODE IS NOT NULL AS in_monthly,
+  daily_volume, monthly_volume, daily_volume - monthly_volume AS difference
+FROM dv FULL OUTER JOIN mv ON dv.STATE_CODE = mv.STATE_CODE AND dv.SHRP_ID = mv.SHRP_ID
+  AND dv.YEAR = mv.YEAR AND dv.MONTH = mv.MONTH"""
+
+
+TRUCK_CLASSES = tuple(range(4, 14))
+
+
+def daily_truck_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily trucks of classes 4 to 13 per section and year, from the
+    daily counts of all extracts.
+
+    A day's count is summed over its directions and lanes first; the yearly
+    average divides by the number of counted days. Failed counters (-1) and
+    nulls are left out of the sums. Two-level aggregation: per day (which
+    splits a long-running station across many groups), then per year.
+    """
+    extracts = daily_extracts(spark, data_dir).withColumn("SHRP_ID", normalize_id("SHRP_ID"))
+    counts = [f"COUNT{k:02d}" for k in TRUCK_CLASSES]
+    valid = [F.when(F.col(c) >= 0, F.col(c)) for c in counts]
+    per_day = extracts.groupBy("STATE_CODE", "SHRP_ID", "YEAR", "MONTH", "DAY").agg(
+        *[F.sum(v).alias(c) for v, c in zip(valid, counts)]
+    )
+    per_year = per_day.groupBy("STATE_CODE", "SHRP_ID", "YEAR").agg(
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        *[F.sum(c).alias(c) for c in counts],
+    )
+    return per_year.select(
+        "STATE_CODE",
+        "SHRP_ID",
+        "YEAR",
+        "n_days",
+        *[(F.col(f"COUNT{k:02d}") / F.col("n_days")).alias(f"TRUCKS_CLASS_{k}") for k in TRUCK_CLASSES],
+    )
+
+
+DAILY_TRUCK_AVERAGE_SQL = f"""WITH u AS ({UNION_DAILY_EXTRACTS_SQL}),
+n AS (SELECT * REPLACE ({norm_sql('SHRP_ID')} AS SHRP_ID) FROM u),
+per_day AS (
+  SELECT STATE_CODE, SHRP_ID, YEAR, MONTH, DAY,
+    {", ".join(f"sum(CASE WHEN COUNT{k:02d} >= 0 THEN COUNT{k:02d} END) AS c{k}" for k in TRUCK_CLASSES)}
+  FROM n GROUP BY ALL)
+SELECT STATE_CODE, SHRP_ID, YEAR, CAST(count(*) AS INTEGER) AS n_days,
+  {", ".join(f"sum(c{k}) / count(*) AS TRUCKS_CLASS_{k}" for k in TRUCK_CLASSES)}
+FROM per_day GROUP BY STATE_CODE, SHRP_ID, YEAR"""

@@ -10,6 +10,7 @@ it back also cuts the lineage of long plans.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,21 @@ def write_stored(
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(stored_path(spark, data_dir, name))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Uses a reliable checkpoint in the session's checkpoint folder; without
+    one, writes a Parquet table under the warehouse folder and reads it back.
+    Either way the data sits in shared storage, so losing an executor does
+    not lose it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    path = f"{_base_dir(spark)}/pavelab/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

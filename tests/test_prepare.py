@@ -33,6 +33,8 @@ CASES = [
     (traffic.monthly_traffic_rollup, traffic.MONTHLY_TRAFFIC_ROLLUP_SQL),
     (traffic.daily_count_coverage, traffic.DAILY_COUNT_COVERAGE_SQL),
     (traffic.monthly_feature_table, traffic.MONTHLY_FEATURE_TABLE_SQL),
+    (traffic.traffic_source_agreement, traffic.TRAFFIC_SOURCE_AGREEMENT_SQL),
+    (traffic.daily_truck_average, traffic.DAILY_TRUCK_AVERAGE_SQL),
 ]
 
 

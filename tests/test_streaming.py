@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_multiset, duck
-from pavelab import presets as P
 from pavelab.plans.prepare import FEATURE_TABLE_SQL
 from pavelab.plans.traffic import DAILY_TRAFFIC_ROLLUP_SQL
 from pavelab.sources import read_raw
