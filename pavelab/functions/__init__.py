@@ -1,7 +1,7 @@
 """Column expressions used inside the jobs; all run in the JVM."""
 
-from pavelab.functions.dates import parse_strict_date
-from pavelab.functions.keys import normalize_id
+from pavelab.functions.dates import parse_lenient_date, parse_strict_date
+from pavelab.functions.keys import normalize_id, trim_id
 from pavelab.functions.nulls import is_complete, null_count, row_total
 from pavelab.functions.hashing import hash_bucket, hash_fold, split_hash
 
@@ -11,7 +11,9 @@ __all__ = [
     "is_complete",
     "normalize_id",
     "null_count",
+    "parse_lenient_date",
     "parse_strict_date",
     "row_total",
     "split_hash",
+    "trim_id",
 ]

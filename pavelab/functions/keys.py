@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def trim_id(col: Column | str) -> Column:
+    """Trim outer spaces and tabs only; an empty id becomes null."""
+    c = F.col(col) if isinstance(col, str) else col
+    t = F.btrim(c.cast("string"), F.lit(" \t"))
+    return F.when(F.length(t) > 0, t)
+
+
 def normalize_id(col: Column | str, width: int = 4, pad: str = "0") -> Column:
     """Trim outer spaces and tabs, then left-pad short ids to ``width``.
 

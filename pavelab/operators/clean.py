@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pavelab import presets as P
-from pavelab.functions import normalize_id, parse_strict_date
+from pavelab.functions import normalize_id, parse_lenient_date, parse_strict_date, trim_id
 
 
 def in_states(col: str, states: Iterable[str]) -> Column:
@@ -16,17 +16,20 @@ def in_states(col: str, states: Iterable[str]) -> Column:
     return F.col(col).isin(list(states))
 
 
-def clean_surveys(rutting: DataFrame) -> DataFrame:
+def clean_surveys(rutting: DataFrame, pad_ids: bool = True, lenient_dates: bool = False) -> DataFrame:
     """One typed row per raw survey: normalized id, parsed date, YEAR, MONTH.
 
     Bad dates give null date, year and month; the state name and the depth
-    are copied unchanged.
+    are copied unchanged. ``pad_ids=False`` only trims the survey ids, so an
+    id that lost its leading zeros no longer meets its padded lookups;
+    ``lenient_dates`` also accepts one-digit months and days.
     """
-    d = parse_strict_date("SURVEY_DATE")
+    d = parse_lenient_date("SURVEY_DATE") if lenient_dates else parse_strict_date("SURVEY_DATE")
+    sid = normalize_id("SHRP_ID") if pad_ids else trim_id("SHRP_ID")
     return rutting.select(
         F.col("STATE_CODE"),
         F.col("STATE_CODE_EXP"),
-        normalize_id("SHRP_ID").alias("SHRP_ID"),
+        sid.alias("SHRP_ID"),
         F.col("CONSTRUCTION_NO"),
         d.alias("SURVEY_DATE"),
         F.year(d).alias("YEAR"),

@@ -46,6 +46,12 @@ def normalized_traffic(traffic: DataFrame) -> DataFrame:
     )
 
 
+def suffix_conflicts(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
+    """Rename the non-key columns of ``right`` that ``left`` also has."""
+    clash = [c for c in right.columns if c in set(left.columns) and c not in set(keys)]
+    return right.withColumnsRenamed({c: c + suffix for c in clash})
+
+
 def merge_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """N-way full outer join on ``keys``; keys are never null in the output.
 
@@ -78,9 +84,9 @@ def section_climate(climate: Mapping[str, DataFrame], grid: DataFrame) -> DataFr
     return attach_sites(merge_climate(climate), normalized_bridge(grid), "left")
 
 
-def region_surveys(rutting: DataFrame, states: Iterable[str]) -> DataFrame:
+def region_surveys(rutting: DataFrame, states: Iterable[str], **clean_options) -> DataFrame:
     """Typed surveys whose state name is in ``states`` (the region filter)."""
-    return clean_surveys(rutting.where(in_states("STATE_CODE_EXP", states)))
+    return clean_surveys(rutting.where(in_states("STATE_CODE_EXP", states)), **clean_options)
 
 
 def enrich_outer(

@@ -1,4 +1,4 @@
-"""Reference SQL shared by the preparation checks.
+"""Defining SQL shared by the preparation checks.
 
 These texts state, in plain SQL over the raw tables (registered as views
 under their own names), what the preparation jobs compute. They follow the

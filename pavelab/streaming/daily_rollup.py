@@ -21,6 +21,9 @@ from pavelab.sources.storage import stored_path
 from pavelab.sources.tables import RAW_SCHEMAS
 
 KEYS = ("STATE_CODE", "SHRP_ID", "YEAR", "MONTH")
+# The checkpointed state belongs to this query shape; a new shape needs a
+# new folder, so the version is part of the folder name.
+STATE_VERSION = "v1"
 
 
 def daily_count_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,7 +81,7 @@ def run_daily_rollup(
 
 def stream_daily_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Section-month sums of ``traffic_daily`` maintained by a stream."""
-    root = stored_path(spark, data_dir, "daily_rollup_stream")
+    root = stored_path(spark, data_dir, f"daily_rollup_stream_{STATE_VERSION}")
     return run_daily_rollup(
         spark, data_dir, "traffic_daily.parquet", f"{root}/table", f"{root}/checkpoint"
     )

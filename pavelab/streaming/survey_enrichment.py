@@ -17,6 +17,9 @@ from pavelab.sources import load_raw_tables
 from pavelab.sources.storage import stored_path
 from pavelab.sources.tables import RAW_SCHEMAS
 
+# The checkpoint belongs to this query shape; the version names its folder.
+STATE_VERSION = "v1"
+
 
 def survey_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
     return (
@@ -54,7 +57,7 @@ def run_survey_enrichment(
 
 def stream_survey_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of ``rutting`` built by a stream against static lookups."""
-    root = stored_path(spark, data_dir, "survey_stream")
+    root = stored_path(spark, data_dir, f"survey_stream_{STATE_VERSION}")
     return run_survey_enrichment(
         spark, data_dir, "rutting.parquet", data_dir, f"{root}/table", f"{root}/checkpoint"
     )

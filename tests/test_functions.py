@@ -46,3 +46,31 @@ def test_hash_split_ignores_partitioning(spark):
     one = sorted(df.coalesce(1).select("a", hash_bucket(h)).collect())
     many = sorted(df.repartition(13).select("a", hash_bucket(h)).collect())
     assert one == many
+
+
+def test_lenient_dates_accept_short_month_and_day(spark):
+    from pavelab.functions import parse_lenient_date
+
+    raw = ["01/05/2003", "1/5/2003", "02/30/2003", "2003-01-05"]
+    rows = _one_col(spark, raw).select(parse_lenient_date("v").cast("string")).collect()
+    assert [r[0] for r in rows] == ["2003-01-05", "2003-01-05", None, None]
+
+
+def test_unpadded_fact_ids_miss_padded_lookups(spark):
+    from pavelab.operators.clean import clean_surveys
+
+    df = spark.createDataFrame(
+        [(48, "Texas", " 101", 1, "01/05/2003", 3.0)],
+        "STATE_CODE int, STATE_CODE_EXP string, SHRP_ID string, CONSTRUCTION_NO int, SURVEY_DATE string, "
+        "MAX_MEAN_DEPTH_1_8 double",
+    )
+    assert clean_surveys(df).first().SHRP_ID == "0101"
+    assert clean_surveys(df, pad_ids=False).first().SHRP_ID == "101"
+
+
+def test_suffix_conflicts_renames_only_clashing_columns(spark):
+    from pavelab.operators.integrate import suffix_conflicts
+
+    left = spark.createDataFrame([(1, "a", 2.0)], ["k", "name", "x"])
+    right = spark.createDataFrame([(1, "b", 3)], ["k", "name", "y"])
+    assert suffix_conflicts(left, right, ["k"]).columns == ["k", "name_right", "y"]
