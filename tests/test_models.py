@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from sqlcheck import assert_same_rows, data_dir, duck
 from pavelab import presets as P
 from pavelab.operators import models as M
 from pavelab.plans import models, profile

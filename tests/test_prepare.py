@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from sqlcheck import assert_same_rows, data_dir, duck
 from pavelab.plans import audits, prepare, traffic
 
 CASES = [
@@ -111,3 +111,14 @@ def test_union_keeps_every_row(spark, sf001):
     n = read_raw(spark, sf001, "traffic_daily").count() + read_raw(spark, sf001, "traffic_daily_old").count()
     assert u.count() == n
     assert u.where(F.col("RECORD_STATUS").isNotNull()).count() == read_raw(spark, sf001, "traffic_daily_old").count()
+
+
+def test_rollup_sums_before_the_shuffle(spark, sf001):
+    plan = traffic.daily_traffic_monthly_rollup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_monthly_feature_table_trims_daily_rows_before_rolling_up(spark, sf001):
+    plan = traffic.monthly_feature_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan

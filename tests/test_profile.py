@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from sqlcheck import assert_same_rows, data_dir, duck
 from pavelab import presets as P
 from pavelab.operators import collinearity as C
 from pavelab.operators import profile as PR

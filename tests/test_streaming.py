@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, duck
+from sqlcheck import as_multiset, duck
 from pavelab.plans.prepare import FEATURE_TABLE_SQL
 from pavelab.plans.traffic import DAILY_TRAFFIC_ROLLUP_SQL
 from pavelab.sources import read_raw
