@@ -1,13 +1,18 @@
 """Modelling jobs: baseline, penalized linear, tree, forest and boosted.
 
 All families share one portable split and one fold assignment, so their
-errors are comparable. A search result is kept for the rest of the Spark
-application, so the report, importance and prediction jobs of one run do
-not repeat the grid search.
+errors are comparable. A search result is stored next to the feature table
+under a digest of its training rows, so the report, importance and
+prediction jobs, in this run or a later one, do not repeat the grid search.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +29,7 @@ from pavelab import presets as P
 from pavelab.operators import models as M
 from pavelab.plans.profile import held_out_rows, training_rows
 from pavelab.plans.sql_common import PREP_CTES
+from pavelab.sources.storage import stored_path
 
 GRIDS = {
     "linear": P.LINEAR_GRID,
@@ -51,11 +57,59 @@ def _model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return train, test
 
 
+def _fingerprint(train: DataFrame, family: str) -> str:
+    """Digest of the training rows (order-free), the grid and the seed.
+
+    One aggregation: the row count and the sum of 64-bit row hashes (summed
+    as decimals, so it cannot overflow).
+    """
+    h = F.xxhash64(*train.columns).cast("decimal(20,0)")
+    n, total = train.agg(F.count(F.lit(1)), F.sum(h)).first()
+    spec = json.dumps([family, FEATURES_OF[family], GRIDS[family], P.MODEL_SEED, P.TARGET], sort_keys=True)
+    return hashlib.md5(f"{n}|{total}|{spec}".encode()).hexdigest()[:16]
+
+
+def _load_search(spark: SparkSession, path: str) -> M.SearchResult | None:
+    try:
+        report = json.loads(spark.read.text(f"{path}/report").first()[0])
+    except AnalysisException:
+        return None
+    model = PipelineModel.load(f"{path}/model")
+    return M.SearchResult(
+        report["family"], report["settings"], report["cv_rmse"], report["best_index"], model, report["extra"]
+    )
+
+
+def _save_search(spark: SparkSession, path: str, r: M.SearchResult) -> None:
+    # The model goes first; the report written after it marks the search done.
+    r.model.write().overwrite().save(f"{path}/model")
+    report = json.dumps(
+        {
+            "family": r.family,
+            "settings": r.settings,
+            "cv_rmse": r.cv_rmse,
+            "best_index": r.best_index,
+            "extra": r.extra,
+        }
+    )
+    spark.createDataFrame([(report,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/report")
+
+
 def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
-    """Cross-validated grid search of one family, refitted on all training rows."""
+    """Cross-validated grid search of one family, refitted on all training rows.
+
+    The result (best refitted pipeline and the grid's metrics) is stored
+    under a digest of the training rows, grid and seed: a later run over the
+    same rows loads it instead of searching again, and any change to the
+    rows or the grid searches afresh.
+    """
     key = (spark.sparkContext.applicationId, data_dir, family)
-    if key not in _searches:
-        train, test = _model_input(spark, data_dir)
+    if key in _searches:
+        return _searches[key]
+    train, test = _model_input(spark, data_dir)
+    path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family)}")
+    result = _load_search(spark, path)
+    if result is None:
         train.cache()
         try:
             result = M.tune(
@@ -68,8 +122,9 @@ def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
             result.extra["n_test"] = test.count()
         finally:
             train.unpersist()
-        _searches[key] = result
-    return _searches[key]
+        _save_search(spark, path, result)
+    _searches[key] = result
+    return result
 
 
 _RUN_SCHEMA = StructType(
