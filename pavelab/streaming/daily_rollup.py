@@ -5,13 +5,15 @@ for an old month still updates that month, and nothing is dropped. Each
 micro-batch emits the new sums of the months it touched (update mode); the
 sink stores them under the batch id, overwriting that batch's folder, so a
 batch replayed after a failure writes the same files again. The current
-value of a month is the one from its latest batch. Progress and the running
-sums live in the query checkpoint, so a restart neither loses nor double
-counts rows.
+value of a month is the one from its latest batch; periodic snapshots of the
+current sums keep reads to the newest snapshot plus the batches after it.
+Progress and the running sums live in the query checkpoint, so a restart
+neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,29 @@ def running_sums(stream: DataFrame) -> DataFrame:
     return typed.groupBy(*KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in P.DAILY_COUNTS])
 
 
-def current_sums(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Latest emitted sums of every section-month, with the total volume."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy(*KEYS).agg(
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(f"{output}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def current_sums(spark: SparkSession, output: str, upto_batch: int | None = None) -> DataFrame:
+    """Latest emitted sums of every section-month, with the total volume.
+
+    Reads the newest snapshot and only the update batches after it.
+    """
+    updates = spark.read.parquet(f"{output}/updates")
+    if upto_batch is not None:
+        updates = updates.where(F.col("batch") <= upto_batch)
+    snapshot, upto = _latest_snapshot(spark, output)
+    if snapshot is not None and (upto_batch is None or upto <= upto_batch):
+        rows = snapshot.withColumn("batch", F.lit(upto)).unionByName(updates.where(F.col("batch") > upto))
+    else:
+        rows = updates
+    latest = rows.groupBy(*KEYS).agg(
         F.max_by(F.struct(*P.DAILY_COUNTS), F.col("batch")).alias("v")
     )
     return latest.select(*KEYS, *[F.col(f"v.{c}").alias(c) for c in P.DAILY_COUNTS]).withColumn(
@@ -60,12 +81,20 @@ def run_daily_rollup(
     output: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    snapshot_every: int = 20,
 ) -> DataFrame:
-    """Process every file available now, then return the current sums."""
+    """Process every file available now, then return the current sums.
+
+    Every ``snapshot_every`` batches the current sums are written as a
+    snapshot, so reads never scan more than that many update batches.
+    """
     updates_path = f"{output}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            snap = current_sums(spark, output, upto_batch=batch_id).drop("TOTAL_VOLUME")
+            snap.write.mode("overwrite").parquet(f"{output}/snapshots/upto={batch_id}")
 
     query = (
         running_sums(daily_count_stream(spark, folder, file_glob, files_per_batch))
@@ -76,7 +105,7 @@ def run_daily_rollup(
         .start()
     )
     query.awaitTermination()
-    return current_sums(spark, updates_path)
+    return current_sums(spark, output)
 
 
 def stream_daily_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,18 @@ def test_elastic_net_matches_coordinate_descent(spark, sf001, lam, alpha):
     got = lr.coefficients.toArray()
     assert np.linalg.norm(got - w) <= 1e-3 * np.linalg.norm(w)
     assert ((np.abs(got) < 1e-6) == (np.abs(w) < 1e-6)).all()
+
+
+def test_stored_search_round_trip(spark, sf001, tmp_path):
+    train, test = models._model_input(spark, sf001)
+    grid = {"max_depth": (2, 3), "min_rows_per_leaf": (1,), "min_gain": (0.0,), "max_bins": (16,)}
+    r = M.tune(train, "tree", P.FEATURES, P.TARGET, grid, parallelism=2)
+    r.extra["test_rmse"] = M.rmse(r.model.transform(test), P.TARGET)
+    path = str(tmp_path / "search")
+    assert models._load_search(spark, path) is None
+    models._save_search(spark, path, r)
+    back = models._load_search(spark, path)
+    assert back.cv_rmse == r.cv_rmse and back.best_index == r.best_index and back.settings == r.settings
+    a = r.model.transform(test).select("prediction").collect()
+    b = back.model.transform(test).select("prediction").collect()
+    assert a == b

@@ -38,17 +38,19 @@ def test_daily_rollup_over_many_batches_and_a_restart(spark, sf001, tmp_path):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), inbox / f"{os.path.basename(p)}-{f}")
-    run_daily_rollup(spark, str(inbox), "*.parquet", out, ck)
+    run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2)
     for p in parts[2:]:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), inbox / f"{os.path.basename(p)}-{f}")
-    got = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck).collect()
+    got = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2).collect()
     want = duck(sf001).execute(DAILY_TRAFFIC_ROLLUP_SQL).fetchall()
     assert as_multiset(map(tuple, got)) == as_multiset(want)
     # a rerun with nothing new changes nothing
-    again = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck).collect()
+    again = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2).collect()
     assert as_multiset(map(tuple, again)) == as_multiset(want)
+    # four batches with a snapshot every second one: reads start at a snapshot
+    assert os.path.isdir(os.path.join(out, "snapshots", "upto=3"))
 
 
 def test_survey_enrichment_stream_equals_batch(spark, sf001, tmp_path):
