@@ -335,12 +335,17 @@ def feature_table_schema() -> StructType:
     return StructType([StructField(c, fields[c], True) for c in P.FEATURE_TABLE_COLUMNS])
 
 
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported feature-table CSV folder with the declared types."""
+    return read_csv_typed(spark, path, feature_table_schema())
+
+
 def export_feature_csv(spark: SparkSession, data_dir: str, num_files: int | None = None) -> DataFrame:
     """Write the feature table as a headed CSV folder and read it back typed."""
     ft = feature_table(spark, data_dir)
     path = stored_path(spark, data_dir, "feature_table_csv")
     write_csv(ft, path, num_files)
-    return read_csv_typed(spark, path, feature_table_schema())
+    return read_feature_csv(spark, path)
 
 
 EXPORT_FEATURE_CSV_SQL = FEATURE_TABLE_SQL

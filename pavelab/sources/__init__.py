@@ -2,12 +2,13 @@
 
 from pavelab.sources.tables import RAW_SCHEMAS, RawTables, load_raw_tables, read_raw
 from pavelab.sources.storage import read_stored, storage_root, write_stored
-from pavelab.sources.csv_io import read_csv_typed, write_csv
+from pavelab.sources.csv_io import read_csv, read_csv_typed, write_csv
 
 __all__ = [
     "RAW_SCHEMAS",
     "RawTables",
     "load_raw_tables",
+    "read_csv",
     "read_csv_typed",
     "read_raw",
     "read_stored",

@@ -122,3 +122,17 @@ def test_rollup_sums_before_the_shuffle(spark, sf001):
 def test_monthly_feature_table_trims_daily_rows_before_rolling_up(spark, sf001):
     plan = traffic.monthly_feature_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_csv_reader_declared_versus_inferred(spark, tmp_path):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from pavelab.sources import read_csv
+
+    path = str(tmp_path / "ids")
+    # made-up ids and a NULL token, as raw exports spell them
+    spark.createDataFrame([("0101",), ("1E01",), ("NULL",)], ["SHRP_ID"]).write.option("header", True).csv(path)
+    declared = read_csv(spark, path, StructType([StructField("SHRP_ID", StringType())]))
+    assert sorted(r[0] or "" for r in declared.collect()) == ["", "0101", "1E01"]
+    inferred = read_csv(spark, path)
+    assert inferred.schema["SHRP_ID"].dataType != StringType()
