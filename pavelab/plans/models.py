@@ -44,6 +44,8 @@ FEATURES_OF = {
     "boosted": P.FEATURES,
 }
 SEARCH_PARALLELISM = 8
+# Bump when the way fits are made changes, so stored searches are redone.
+SEARCH_VERSION = 1
 
 _searches: dict[tuple, M.SearchResult] = {}
 
@@ -65,7 +67,9 @@ def _fingerprint(train: DataFrame, family: str) -> str:
     """
     h = F.xxhash64(*train.columns).cast("decimal(20,0)")
     n, total = train.agg(F.count(F.lit(1)), F.sum(h)).first()
-    spec = json.dumps([family, FEATURES_OF[family], GRIDS[family], P.MODEL_SEED, P.TARGET], sort_keys=True)
+    spec = json.dumps(
+        [SEARCH_VERSION, family, FEATURES_OF[family], GRIDS[family], P.MODEL_SEED, P.TARGET], sort_keys=True
+    )
     return hashlib.md5(f"{n}|{total}|{spec}".encode()).hexdigest()[:16]
 
 
