@@ -100,11 +100,19 @@ def enrich_outer(
     A survey meets the climate rows of the cells its section maps to in its
     own month; unmatched surveys stay once with nulls and repeated matches
     multiply. Bridge rows whose cell has no climate month match nothing.
+
+    The merged climate is first joined with the distinct surveyed
+    (section, month) keys only, so the large climate side meets a small key
+    set on its own partitioning instead of being fanned out to every section
+    and shuffled again; the surveys then left-join that reduced side.
     """
-    site_climate = attach_sites(
-        merge_climate(climate), normalized_bridge(grid).select("MERRA_ID", *P.SECTION_KEYS), "inner"
-    ).drop("MERRA_ID")
-    with_climate = surveys.join(site_climate, list(P.SURVEY_MONTH_KEYS), "left")
+    keys = list(P.SURVEY_MONTH_KEYS)
+    surveyed = surveys.where(
+        F.col("SHRP_ID").isNotNull() & F.col("YEAR").isNotNull()
+    ).select(*keys).distinct()
+    cells = surveyed.join(normalized_bridge(grid).select("MERRA_ID", *P.SECTION_KEYS), list(P.SECTION_KEYS))
+    site_climate = cells.join(merge_climate(climate), list(P.CLIMATE_KEYS)).select(*keys, *P.CLIMATE_FEATURES)
+    with_climate = surveys.join(site_climate, keys, "left")
     with_traffic = with_climate.join(normalized_traffic(traffic), list(P.TRAFFIC_KEYS), "left")
     return with_climate, with_traffic
 
