@@ -17,12 +17,14 @@ def _one_col(spark, values):
 
 
 def test_normalize_id_pads_trims_and_keeps_long_ids(spark):
+    # made-up raw id spellings
     raw = ["7", " 101 ", "A310", "12345", None, "0113\t", "", "  ", "113"]
     got = [r[0] for r in _one_col(spark, raw).select(normalize_id("v")).collect()]
     assert got == ["0007", "0101", "A310", "12345", None, "0113", None, None, "0113"]
 
 
 def test_strict_date_accepts_only_two_digit_month_and_day(spark):
+    # made-up survey dates in good and bad formats
     raw = ["01/05/2003", "1/5/2003", "02/30/2003", "2003-01-05T00:00:00.000", "", None, "12/31/1999"]
     rows = _one_col(spark, raw).select(parse_strict_date("v").cast("string")).collect()
     assert [r[0] for r in rows] == ["2003-01-05", None, None, None, None, None, "1999-12-31"]
@@ -59,6 +61,7 @@ def test_lenient_dates_accept_short_month_and_day(spark):
 def test_unpadded_fact_ids_miss_padded_lookups(spark):
     from pavelab.operators.clean import clean_surveys
 
+    # a made-up survey row whose id lost its leading zero
     df = spark.createDataFrame(
         [(48, "Texas", " 101", 1, "01/05/2003", 3.0)],
         "STATE_CODE int, STATE_CODE_EXP string, SHRP_ID string, CONSTRUCTION_NO int, SURVEY_DATE string, "

@@ -92,12 +92,13 @@ def test_csv_round_trip_keeps_zeros_and_nulls(spark, tmp_path):
     schema = StructType(
         [StructField("SHRP_ID", StringType()), StructField("N", IntegerType()), StructField("X", DoubleType())]
     )
+    # made-up rows: ids with leading zeros and one that looks like a number
     df = spark.createDataFrame([("0007", 1, 1.5), ("1E01", None, None), ("0101", 3, -2.0)], schema)
     path = str(tmp_path / "csv")
     write_csv(df, path)
     back = read_csv_typed(spark, path, schema)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
-    # a value that does not parse reads back as null
+    # a made-up row whose numbers do not parse reads back as nulls
     spark.createDataFrame([("A1", "x", "oops")], ["SHRP_ID", "N", "X"]).write.mode("overwrite").option(
         "header", True
     ).csv(path)
