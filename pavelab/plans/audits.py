@@ -49,22 +49,28 @@ def unmatched_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     bridge = normalized_bridge(raw.grid_section).select("MERRA_ID", *P.SECTION_KEYS).distinct()
+    month_keys = s.where(F.col("YEAR").isNotNull()).select(*P.SURVEY_MONTH_KEYS).distinct()
+    cells = month_keys.join(bridge, list(P.SECTION_KEYS), "inner")
+    # Only the surveyed cell-months matter: each climate table is trimmed to
+    # them by a semi-join before its keys are de-duplicated.
+    cell_months = cells.select(*P.CLIMATE_KEYS).distinct()
+
+    def surveyed_keys(df: DataFrame) -> DataFrame:
+        return df.select(*P.CLIMATE_KEYS).join(cell_months, list(P.CLIMATE_KEYS), "left_semi").distinct()
+
     any_month = reduce(
         DataFrame.unionByName,
-        [raw.climate[t].select(*P.CLIMATE_KEYS) for t in P.CLIMATE_TABLES],
+        [surveyed_keys(raw.climate[t]) for t in P.CLIMATE_TABLES],
     ).distinct().withColumn("has_climate", F.lit(True))
     complete_sets = [
-        complete_rows(raw.climate[t], ms).select(*P.CLIMATE_KEYS).distinct()
-        for t, ms in P.CLIMATE_TABLES.items()
+        surveyed_keys(complete_rows(raw.climate[t], ms)) for t, ms in P.CLIMATE_TABLES.items()
     ]
     complete_month = reduce(
         lambda a, b: a.join(b, list(P.CLIMATE_KEYS), "inner"), complete_sets
     ).withColumn("has_complete", F.lit(True))
 
-    month_keys = s.where(F.col("YEAR").isNotNull()).select(*P.SURVEY_MONTH_KEYS).distinct()
     climate_flags = (
-        month_keys.join(bridge, list(P.SECTION_KEYS), "inner")
-        .join(any_month, list(P.CLIMATE_KEYS), "left")
+        cells.join(any_month, list(P.CLIMATE_KEYS), "left")
         .join(complete_month, list(P.CLIMATE_KEYS), "left")
         .groupBy(*P.SURVEY_MONTH_KEYS)
         .agg(
