@@ -1,9 +1,9 @@
 """Regressors, cross-validated search and error metrics on MLlib.
 
 Each model family is a ``Pipeline`` of vector assembly, optional scaling
-and one MLlib regressor. The search is MLlib's ``CrossValidator`` with a
-fold column, so folds come from the portable hash and not from a random
-draw, and the scaler is refitted inside every fold.
+and one MLlib regressor. The search cross-validates over a fold column, so
+folds come from the portable hash and not from a random draw, and the
+scaler is refitted inside every fold.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,9 +23,10 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 # Names used in reports mapped to each regressor's own parameter names.
 _PARAM_NAMES = {
@@ -158,29 +160,40 @@ def tune(
     fold_col: str = "fold",
     folds: int = 5,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 16,
 ) -> SearchResult:
     """Score every setting by the mean of its fold RMSEs, refit the best.
 
-    The first of tied settings wins. Each fold's training and validation
-    rows are cached by the validator for the whole grid.
+    The same fits as MLlib's ``CrossValidator`` with a fold column (fit on
+    the rows outside fold k, score on fold k), but every (fold, setting)
+    pair is in flight at once on one cached copy of the training rows:
+    a validator that runs folds one after another waits five times for its
+    slowest setting and caches a train and a validation copy per fold. The
+    first of tied settings wins.
     """
     pipe = model_pipeline(family, features, target, seed)
     est = pipe.getStages()[-1]
     settings, maps = param_grid(family, est, grid)
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=maps,
-        evaluator=rmse_evaluator(target),
-        numFolds=folds,
-        foldCol=fold_col,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    cv_model = cv.fit(train)
-    metrics = [float(m) for m in cv_model.avgMetrics]
-    best = int(np.argmin(metrics))
-    return SearchResult(family, settings, metrics, best, cv_model.bestModel)
+    evaluator = rmse_evaluator(target)
+    rows = train.cache()
+
+    def score(task: tuple[int, int]) -> tuple[int, int, float]:
+        k, j = task
+        model = pipe.fit(rows.where(F.col(fold_col) != k), maps[j])
+        return k, j, float(evaluator.evaluate(model.transform(rows.where(F.col(fold_col) == k))))
+
+    tasks = [(k, j) for k in range(folds) for j in range(len(maps))]
+    fold_rmse = np.zeros((folds, len(maps)))
+    try:
+        with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
+            for k, j, m in pool.imap_unordered(inheritable_thread_target(rows.sparkSession)(score), tasks):
+                fold_rmse[k, j] = m
+        metrics = [float(v) for v in fold_rmse.mean(axis=0)]
+        best = int(np.argmin(metrics))
+        model = pipe.fit(rows, maps[best])
+    finally:
+        rows.unpersist()
+    return SearchResult(family, settings, metrics, best, model)
 
 
 def fit_single(train: DataFrame, family: str, features: Sequence[str], target: str, setting: Mapping, seed: int = 42) -> PipelineModel:

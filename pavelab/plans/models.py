@@ -43,9 +43,10 @@ FEATURES_OF = {
     "forest": P.FEATURES,
     "boosted": P.FEATURES,
 }
-SEARCH_PARALLELISM = 8
+# Fits in flight at once: the cluster's task slots, at most this many.
+MAX_SEARCH_PARALLELISM = 16
 # Bump when the way fits are made changes, so stored searches are redone.
-SEARCH_VERSION = 1
+SEARCH_VERSION = 2
 
 _searches: dict[tuple, M.SearchResult] = {}
 
@@ -114,18 +115,15 @@ def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
     path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family)}")
     result = _load_search(spark, path)
     if result is None:
-        train.cache()
-        try:
-            result = M.tune(
-                train, family, FEATURES_OF[family], P.TARGET, GRIDS[family],
-                seed=P.MODEL_SEED, parallelism=SEARCH_PARALLELISM,
-            )
-            scored = result.model.transform(test)
-            result.extra["test_rmse"] = M.rmse(scored, P.TARGET)
-            result.extra["n_train"] = train.count()
-            result.extra["n_test"] = test.count()
-        finally:
-            train.unpersist()
+        result = M.tune(
+            train, family, FEATURES_OF[family], P.TARGET, GRIDS[family],
+            seed=P.MODEL_SEED,
+            parallelism=max(2, min(MAX_SEARCH_PARALLELISM, spark.sparkContext.defaultParallelism)),
+        )
+        scored = result.model.transform(test)
+        result.extra["test_rmse"] = M.rmse(scored, P.TARGET)
+        result.extra["n_train"] = train.count()
+        result.extra["n_test"] = test.count()
         _save_search(spark, path, result)
     _searches[key] = result
     return result
