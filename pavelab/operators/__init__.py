@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleaning, joins, rollups, profiling, collinearity, models."""

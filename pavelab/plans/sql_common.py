@@ -44,9 +44,7 @@ _CLIMATE_JOINS = "\n".join(
     for t in P.CLIMATE_TABLES
 )
 _KEY_UNION = "\n  UNION ".join(f"SELECT MERRA_ID, YEAR, MONTH FROM {t}" for t in P.CLIMATE_TABLES)
-_FEATURES = ", ".join(P.FEATURES)
 _TRAFFIC = ", ".join(P.TRAFFIC_FEATURES)
-_CLIMATE = ", ".join(P.CLIMATE_FEATURES)
 _FT_COLS = ", ".join(P.FEATURE_TABLE_COLUMNS)
 _DOUBLE_COLS = (
     P.TARGET, "REL_HUM_AVG_AVG", "PRECIPITATION", "EVAPORATION", "CLOUD_COVER_AVG",
@@ -111,6 +109,3 @@ test AS (SELECT * FROM labelled WHERE bucket >= 80)
 PREP_CTES = prep_ctes(STUDY_STATES_SQL)
 ALL_STATES_CTES = prep_ctes(ALL_STATES_SQL)
 FT_COLUMNS_SQL = _FT_COLS
-CLIMATE_SQL = _CLIMATE
-TRAFFIC_SQL = _TRAFFIC
-FEATURES_SQL = _FEATURES

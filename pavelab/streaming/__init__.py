@@ -1,0 +1 @@
+"""Structured Streaming jobs: the daily-count rollup and survey enrichment."""
