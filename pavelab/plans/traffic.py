@@ -71,27 +71,22 @@ MONTHLY_TRAFFIC_ROLLUP_SQL = _rollup_sql("traffic_monthly", P.MONTHLY_COUNTS)
 def daily_count_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days counted per direction, repeated records and failed counters.
 
-    Exact distinct counts in two levels: the first groupBy is on the whole
-    row (spread by its hash, so a station with a tenth of all rows is split
-    across many tasks), the second on (section, month, day, direction), the
-    last on (section, month); each level is pre-aggregated before its shuffle.
+    Exact distinct counts in three levels: whole rows (spread by their hash,
+    so a station with a tenth of all rows is split across many tasks), then
+    (section, month, day), then (section, month); each level is
+    pre-aggregated before its shuffle.
     """
     daily = read_raw(spark, data_dir, "traffic_daily").withColumn("SHRP_ID", normalize_id("SHRP_ID"))
     sentinel = sum(F.when(F.col(c) == -1, 1).otherwise(0) for c in P.DAILY_COUNTS)
     per_row = daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_row.groupBy(*PERIOD_KEYS, "DAY", "DIRECTION").agg(
+    per_day = per_row.groupBy(*PERIOD_KEYS, "DAY").agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum(sentinel * F.col("n")).alias("n_sentinel"),
-    )
-    per_month_day = per_day.groupBy(*PERIOD_KEYS, "DAY").agg(
-        F.sum("n").alias("n"),
-        F.sum("n_distinct").alias("n_distinct"),
-        F.sum("n_sentinel").alias("n_sentinel"),
         F.max(F.col("DIRECTION") == 1).alias("d1"),
         F.max(F.col("DIRECTION") == 2).alias("d2"),
     )
-    return per_month_day.groupBy(*PERIOD_KEYS).agg(
+    return per_day.groupBy(*PERIOD_KEYS).agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("int").alias("n_days"),
         F.count_if("d1").cast("int").alias("n_days_dir1"),
