@@ -21,6 +21,7 @@ from pavelab.operators.integrate import (
     enrich_complete,
     enrich_outer,
     merge_climate,
+    normalized_traffic,
     region_surveys,
     section_climate,
 )
@@ -164,35 +165,56 @@ ENRICHED_SURVEYS_SQL = PREP_CTES + "SELECT * FROM enriched"
 
 # ------------------------------------------------------------------- audits
 
-def preparation_counts(
-    spark: SparkSession, data_dir: str, states=P.STUDY_STATES, stored: DataFrame | None = None
-) -> DataFrame:
-    raw, surveys, with_climate, with_traffic = _outer(spark, data_dir, states)
-    complete = stored if stored is not None else feature_rows(spark, data_dir, states)
+def _fanout_counts(spark: SparkSession, data_dir: str, states=P.STUDY_STATES) -> DataFrame:
+    """One row of counts over the joined rows, without materializing the
+    traffic fan-out.
 
-    def count(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
+    Traffic is pre-aggregated per key into (rows, incomplete rows); each
+    climate-joined survey row then stands for max(1, rows) traffic-joined
+    rows, of which the incomplete ones (or the single unmatched one) lack a
+    traffic value.
+    """
+    raw = load_raw_tables(spark, data_dir)
+    surveys = region_surveys(raw.rutting, states)
+    with_climate, _ = enrich_outer(surveys, raw.climate, raw.grid_section, raw.traffic_annual)
+    traffic = normalized_traffic(raw.traffic_annual)
+    per_key = traffic.groupBy(*P.TRAFFIC_KEYS).agg(
+        F.count(F.lit(1)).alias("t_rows"),
+        F.count_if(null_count(P.TRAFFIC_FEATURES) >= 1).alias("t_missing"),
+    )
+    rows = with_climate.join(per_key, list(P.TRAFFIC_KEYS), "left")
+    matched = F.coalesce(F.col("t_rows"), F.lit(0))
+    weight = F.greatest(matched, F.lit(1))
+    return rows.agg(
+        F.count(F.lit(1)).alias("with_climate"),
+        F.sum(weight).alias("with_traffic"),
+        F.sum(F.when(null_count(P.CLIMATE_FEATURES) >= 1, weight).otherwise(0)).alias("missing_climate"),
+        F.sum(F.when(matched == 0, 1).otherwise(F.col("t_missing"))).alias("missing_traffic"),
+    )
 
-    audit = with_traffic.agg(
-        F.count(F.lit(1)).alias("with_traffic"),
-        F.count_if(null_count(P.CLIMATE_FEATURES) >= 1).alias("missing_climate"),
-        F.count_if(null_count(P.TRAFFIC_FEATURES) >= 1).alias("missing_traffic"),
-    ).select(
+
+def _stages(df: DataFrame, names) -> DataFrame:
+    return df.select(
         F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("stage"), F.col(k).alias("n_rows"))
-                    for k in ("with_traffic", "missing_climate", "missing_traffic")
-                ]
-            )
+            F.array(*[F.struct(F.lit(k).alias("stage"), F.col(k).cast("bigint").alias("n_rows")) for k in names])
         )
     )
+
+
+def preparation_counts(
+    spark: SparkSession, data_dir: str, states=P.STUDY_STATES, stored: DataFrame | None = None
+) -> DataFrame:
+    rutting = read_raw(spark, data_dir, "rutting")
+    complete = stored if stored is not None else feature_rows(spark, data_dir, states)
+    scans = rutting.agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.count_if(in_states("STATE_CODE_EXP", states)).alias("in_region"),
+    )
+    joined = _fanout_counts(spark, data_dir, states)
     parts = [
-        count("surveys", raw.rutting),
-        count("in_region", surveys),
-        count("with_climate", with_climate),
-        audit,
-        count("complete", complete),
+        _stages(scans, ("surveys", "in_region")),
+        _stages(joined, ("with_climate", "with_traffic", "missing_climate", "missing_traffic")),
+        _stages(complete.agg(F.count(F.lit(1)).alias("complete")), ("complete",)),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -216,15 +238,12 @@ UNION ALL SELECT 'complete', count(*) FROM feature_table"""
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows lacking any climate value, and any traffic value."""
-    _, _, _, with_traffic = _outer(spark, data_dir)
-    groups = {"climate": P.CLIMATE_FEATURES, "traffic": P.TRAFFIC_FEATURES}
-    counts = with_traffic.agg(
-        *[F.count_if(null_count(cols) >= 1).alias(g) for g, cols in groups.items()]
-    )
+    counts = _fanout_counts(spark, data_dir)
     return counts.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(g).alias("group_name"), F.col(g).alias("n_missing")) for g in groups]
+                F.struct(F.lit("climate").alias("group_name"), F.col("missing_climate").cast("bigint").alias("n_missing")),
+                F.struct(F.lit("traffic").alias("group_name"), F.col("missing_traffic").cast("bigint").alias("n_missing")),
             )
         )
     )
