@@ -64,3 +64,37 @@ def test_hash_split_is_near_80_20_and_random_split_is_complete(spark):
     assert folds == {0, 1, 2, 3, 4}
     parts = random_split(df)
     assert sum(p.count() for p in parts) == 5000
+
+
+def test_stage_counts_on_a_tiny_study(spark, tmp_path):
+    from pavelab import presets as P
+    from pavelab.plans.prepare import preparation_counts
+    from pavelab.sources.tables import RAW_SCHEMAS
+
+    # made-up tables: section 0001 has two traffic rows for its year, one
+    # with a missing class; section 0002 has no bridge row; one date is bad
+    classes = list(range(10, 20))
+    tables = {
+        "rutting": [
+            (48, "Texas", "0001", 1, "01/05/2003", 3.0),
+            (48, "Texas", "0002", 1, "02/05/2003", 4.0),
+            (48, "Texas", "0001", 1, "2003-01-05", 5.0),
+        ],
+        "grid_section": [(1, 48, "1", None, None, None)],
+        "humidity": [(1, 2003, 1, 60.0)],
+        "precipitation": [(1, 2003, 1, 10.0, 2.0, 3)],
+        "solar": [(1, 2003, 1, 40.0, 200.0)],
+        "temperature": [(1, 2003, 1, 5.0, 0.0, 2)],
+        "wind": [(1, 2003, 1, 3.0)],
+        "traffic_annual": [
+            (48, "Texas", "1", 1, 2003, *classes),
+            (48, "Texas", "0001", 1, 2003, *classes[:-1], None),
+        ],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    counts = dict(preparation_counts(spark, str(tmp_path), P.STUDY_STATES).collect())
+    assert counts == {
+        "surveys": 3, "in_region": 3, "with_climate": 3, "with_traffic": 4,
+        "missing_climate": 2, "missing_traffic": 3, "complete": 1,
+    }
