@@ -10,6 +10,7 @@ it back also cuts the lineage of long plans.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,36 @@ def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def write_stored(
     df: DataFrame, spark: SparkSession, data_dir: str, name: str, partition_by: list[str] | None = None
 ) -> str:
-    """Overwrite table ``name`` with ``df``; the commit replaces any earlier run."""
-    path = stored_path(spark, data_dir, name)
-    w = df.write.mode("overwrite")
+    """Write ``df`` as the newest version of table ``name`` and return its folder.
+
+    Each version has a folder of its own, so whoever reads an earlier one is not
+    disturbed, and a write that stops halfway leaves the earlier one in force.
+    """
+    path = f"{stored_path(spark, data_dir, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
 
 
+def newest_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of the last version of ``name`` that was written to its end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stored_path(spark, data_dir, name)}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((file.getPath().getParent().toString() for file in files or []), default=None)
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(stored_path(spark, data_dir, name))
+    path = newest_version(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"table {name} was not built yet")
+    return spark.read.parquet(path)
+
+
+def save_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as the newest version of ``name`` and read it back."""
+    return df.sparkSession.read.parquet(write_stored(df, df.sparkSession, data_dir, name))
 
 
 def materialize(df: DataFrame) -> DataFrame:
