@@ -26,7 +26,9 @@ from pavelab.llm.words import hash_words, mix, slices, split_words, text_numbers
 LAST_ID = 2**63 - 1
 WORD_AND_SPACE = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 WINDOWS = "block int, doc_ids binary, text_hashes binary, texts binary, places binary, windows binary"
-COPIES = "doc_id long, text_hash long, places binary, sources binary, shifts binary"
+COPIES = "part int, doc_ids binary, text_hashes binary, counts binary, places binary, sources binary, shifts binary"
+#: bytes of a window's hash that are kept beside its block
+HASH_BYTES = 7
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -53,21 +55,22 @@ def unplanes(data: bytes, kind: str) -> np.ndarray:
 
 
 def copied_places(docs: DataFrame, window: int, blocks: int) -> DataFrame:
-    """For documents and blocks: the places of windows that an earlier document holds, and that document.
+    """Places of windows that an earlier document holds, and those documents, packed for each part of the documents.
 
-    ``shifts`` tells how far its place lies from this one.
+    ``shifts`` tells how far its place lies from this one. A document's part is
+    ``(text_hash ^ doc_id) mod blocks``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16_000_000):
+            for part in slices(batch, "text", 8_000_000):
                 words, offsets = split_words(part.column("text"))
                 if len(words) < window:
                     continue
                 text = text_numbers(offsets)
                 inside = np.flatnonzero(text[: len(text) - window + 1] == text[window - 1 :])
                 hashes = window_hashes(hash_words(words), window)[inside]
-                block = (hashes % np.uint64(blocks)).astype(np.int32)
+                hashes, block = np.divmod(hashes, np.uint64(blocks))
                 order = np.argsort(block, kind="stable")
                 ends = np.searchsorted(block[order], np.arange(blocks + 1))
                 ids, text_hashes = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
@@ -76,7 +79,8 @@ def copied_places(docs: DataFrame, window: int, blocks: int) -> DataFrame:
                     used, counts = np.unique(text[own], return_counts=True)
                     place = own - np.repeat(offsets[used], counts)
                     row = (n, planes(ids[used], "<i8"), text_hashes[used].tobytes(), planes(counts, "<u4"),
-                           planes(np.diff(place, prepend=0), "<i4"), hashes[order[ends[n] : ends[n + 1]]].tobytes())
+                           planes(np.diff(place, prepend=0), "<i4"),
+                           planes(hashes[order[ends[n] : ends[n + 1]]], "<u8")[: HASH_BYTES * len(own)])
                     yield pa.record_batch([[x] for x in row], schema=schema)
 
     schema = pa.schema([("block", pa.int32())] + [
@@ -86,7 +90,7 @@ def copied_places(docs: DataFrame, window: int, blocks: int) -> DataFrame:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
-        hashes = np.concatenate([np.frombuffer(r["windows"], np.uint64) for r in rows])
+        hashes = np.concatenate([unplanes(r["windows"] + bytes(len(r["windows"]) // HASH_BYTES), "<u8") for r in rows])
         place = np.concatenate([np.cumsum(unplanes(r["places"], "<i4"), dtype=np.int64) for r in rows])
         counts = np.concatenate([unplanes(r["texts"], "<u4") for r in rows])
         ids = np.concatenate([unplanes(r["doc_ids"], "<i8") for r in rows])
@@ -99,34 +103,39 @@ def copied_places(docs: DataFrame, window: int, blocks: int) -> DataFrame:
         first = order[np.maximum.accumulate(np.where(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0, np.arange(len(order)), 0))]
         copied = ids[text[order]] > ids[text[first]]
         order, first = order[copied], first[copied]
-        back = np.argsort(order)
+        part = (text_hashes ^ ids) % blocks
+        back = np.lexsort((order, part[text[order]]))
         order, first = order[back], first[back]
-        starts = np.flatnonzero(np.diff(text[order], prepend=-1))
-        for at in range(0, len(starts), 5000):
-            bounds = [*starts[at : at + 5000].tolist(), starts[at + 5000] if at + 5000 < len(starts) else len(order)]
-            cols = [[], [], []]
-            for a, b in zip(bounds, bounds[1:]):
-                own = order[a:b]
-                cols[0].append(planes(place[own], "<i4"))
-                cols[1].append(planes(ids[text[first[a:b]]], "<i8"))
-                cols[2].append(planes(place[first[a:b]] - place[own], "<i4"))
-            docs_at = text[order[bounds[:-1]]]
-            yield pa.record_batch(
-                [pa.array(ids[docs_at]), pa.array(text_hashes[docs_at]), *(pa.array(c, pa.binary()) for c in cols)],
-                names=["doc_id", "text_hash", "places", "sources", "shifts"],
-            )
-
+        ends = np.searchsorted(part[text[order]], np.arange(blocks + 1))
+        for n in np.flatnonzero(np.diff(ends)).tolist():
+            own, source = order[ends[n] : ends[n + 1]], first[ends[n] : ends[n + 1]]
+            used, counts = np.unique(text[own], return_counts=True)
+            row = (n, planes(ids[used], "<i8"), text_hashes[used].tobytes(), planes(counts, "<u4"), planes(place[own], "<i4"),
+                   planes(ids[text[source]], "<i8"), planes(place[source] - place[own], "<i4"))
+            yield pa.record_batch([[x] for x in row], schema=copies)
+
+    copies = pa.schema([("part", pa.int32())] + [
+        (c, pa.binary()) for c in ("doc_ids", "text_hashes", "counts", "places", "sources", "shifts")])
     return docs.mapInArrow(cut, WINDOWS).repartition(blocks, "block").drop("block").mapInArrow(find, COPIES)
 
 
-def factors(copies: list[dict], window: int) -> list[tuple[int, int, int]]:
+def copies_by_document(rows: list[dict]) -> dict[tuple[int, int], np.ndarray]:
+    """For each document key, its copied places with source and shift, one column each."""
+    if not rows:
+        return {}
+    kinds = (("doc_ids", "<i8"), ("counts", "<u4"), ("places", "<i4"), ("sources", "<i8"), ("shifts", "<i4"))
+    ids, counts, place, source, shift = (np.concatenate([unplanes(r[c], kind) for r in rows]) for c, kind in kinds)
+    text_hashes = np.concatenate([np.frombuffer(r["text_hashes"], np.int64) for r in rows])
+    order = np.lexsort((place, np.repeat(text_hashes, counts), np.repeat(ids, counts)))
+    found = np.array([place[order], source[order], shift[order]], np.int64)
+    keys = np.array([np.repeat(ids, counts)[order], np.repeat(text_hashes, counts)[order]])
+    starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0)))
+    return dict(zip(zip(*keys[:, starts].tolist()), np.split(found, starts[1:], axis=1), strict=True))
+
+
+def factors(copies: np.ndarray, window: int) -> list[tuple[int, int, int]]:
     """Spans ``(start, words, source id)`` of one document: runs of windows that continue the same copy."""
-    place, source, shift = (
-        np.concatenate([unplanes(c[name], kind) for c in copies])
-        for name, kind in (("places", "<i4"), ("sources", "<i8"), ("shifts", "<i4"))
-    )
-    place, kept = np.unique(place, return_index=True)
-    source, shift = source[kept], shift[kept]
+    place, source, shift = copies[:, np.diff(copies[0], prepend=-1) != 0]
     new = np.ones(len(place), bool)
     new[1:] = (np.diff(place) != 1) | (np.diff(source) != 0) | (np.diff(shift) != 0)
     starts = np.flatnonzero(new)
@@ -152,26 +161,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, separator: str |
         F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string"),
     )
-    spark = docs.sparkSession
-    copies = (
-        copied_places(keyed, window, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("places", "sources", "shifts")).alias("copies"))
-        .withColumnsRenamed({"doc_id": "copy_id", "text_hash": "copy_hash"})
-    )
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = copied_places(keyed, window, blocks)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    joined = docs.select(row, F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("id")).join(
-        copies, (F.coalesce("id", F.lit(LAST_ID)) == F.col("copy_id")) & (F.xxhash64("text") == F.col("copy_hash")), "left"
-    ).select("row", "text", "copies")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    texts = docs.select(
+        row, F.col("text").cast("string").alias("text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
+    ).withColumn("part", F.pmod(F.col("text_hash").bitwiseXOR(F.col("id")), F.lit(blocks)).cast("int"))
+
+    def cut(docs: pa.Table, copies: pa.Table) -> pa.Table:
+        known, out = copies_by_document(copies.to_pylist()), []
+        for batch in docs.combine_chunks().to_batches():
             for part in slices(batch, "text"):
                 texts, counts, removed, spans = [], [], [], []
-                found = part.column("copies").to_pylist()
-                for text, copies in zip(part.column("text").cast(pa.binary()).to_pylist(), found, strict=True):
+                keys = zip(*(part.column(c).to_pylist() for c in ("id", "text_hash")), strict=True)
+                for text, key in zip(part.column("text").cast(pa.binary()).to_pylist(), keys, strict=True):
                     words = (text or b"").split()
-                    own = factors(copies, window) if copies else []
+                    own = factors(known[key], window) if key in known else []
                     keep = np.ones(len(words), bool)
                     for start, size, _ in own:
                         keep[start : start + size] = False
@@ -180,24 +186,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, separator: str |
                             words = [words[n] for n in np.flatnonzero(keep).tolist()]
                         texts.append(separator.encode().join(words))
                     elif own:
-                        parts = WORD_AND_SPACE.findall(text)
-                        texts.append(b"".join(parts[n] for n in np.flatnonzero(keep).tolist()).lstrip())
+                        pieces = WORD_AND_SPACE.findall(text)
+                        texts.append(b"".join(pieces[n] for n in np.flatnonzero(keep).tolist()).lstrip())
                     else:
                         texts.append(text)
                     counts.append(len(keep))
                     removed.append(len(keep) - int(keep.sum()))
                     spans.append([{"start": s, "words": n, "source_id": i} for s, n, i in own])
-                yield pa.record_batch(
+                out.append(pa.record_batch(
                     [part.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                      pa.array(removed, pa.int64()), pa.array(spans, span_type)],
                     names=["row", "kept", *added],
-                )
+                ))
+        empty = pa.schema([docs.schema.field("row"), ("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("repeated_spans", span_type)])
+        return pa.Table.from_batches(out) if out else empty.empty_table()
 
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("source_id", pa.int64())]))
     results = StructType.fromDDL("""kept string, n_words long, n_removed long,
         repeated_spans array<struct<start: long, words: long, source_id: long>>""")
-    schema = StructType([joined.schema["row"], *results.fields])
-    out = joined.mapInArrow(cut, schema)
+    schema = StructType([texts.schema["row"], *results.fields])
+    out = texts.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(cut, schema)
     kept = [F.col("kept").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     return out.select(*kept, *added)
 
