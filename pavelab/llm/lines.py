@@ -88,7 +88,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = F.struct("doc_id", "text_hash", "line_no")
     classes = materialize(
         lines.groupBy("class_a", "class_b").agg(F.min(F.struct(place.alias("first"), F.col("words"))).alias("line"))
-        .select(F.struct("class_a", "class_b").alias("id"), "line.first", token_set(F.split("line.words", " ")).alias("tokens"))
+        .select(F.struct("class_a", "class_b").alias("id"), "line.first", F.split("line.words", " ").alias("words"))
+        # split once: a lambda would split again for each word
+        .select("id", "first", token_set(F.col("words")).alias("tokens"))
     )
     matched = matching_classes(classes, threshold).select(F.col("id_b").alias("id")).distinct()
     judged = classes.select("id", "first").join(matched.withColumn("matched", F.lit(True)), "id", "left")
