@@ -215,14 +215,12 @@ class KatzModel:
             table, values = np.concatenate(table), np.concatenate(values)
             order = np.argsort(table)
             table, values = np.append(table[order], 0), np.append(values[order], 0.0)
+            done = []  # for each text: row, id, whether it has one, and four sums as bits
             for r in asked:
                 rows, sizes, items, sums = (
                     np.frombuffer(r[c], kind) for c, kind in (("rows", "<i8"), ("sizes", "<i4"), ("items", "<i8"), ("sums", "<f8")))
-                ids = None
                 if len(sums):
-                    results = sums.reshape(4, -1)
-                    ids, valid = items.reshape(2, -1)
-                    ids = pa.array(ids, mask=valid == 0)
+                    ids, results = items.reshape(2, -1), sums.reshape(4, -1)
                 else:
                     at = np.searchsorted(table[:-1], items)
                     value = np.where(table[at] == items, values[at], 0.0)
@@ -234,10 +232,33 @@ class KatzModel:
                     text = np.repeat(np.arange(len(rows)), sizes)
                     base = np.where(word, np.log10((count + 0.1) / base_total), 0)
                     results = [np.bincount(text, w, len(rows)) for w in (np.log10(p), base, count > 0)] + [np.zeros(len(rows))]
-                yield pa.record_batch(
-                    [pa.array(rows), pa.nulls(len(rows), pa.int64()) if ids is None else ids, *map(pa.array, results)],
-                    names=["row_id", "doc_id", "score", "base_score", "n_known", "n_tokens"],
-                )
+                    ids = np.zeros((2, len(rows)), np.int64)
+                done.append(np.concatenate([[rows], ids, np.array(results, np.float64).view(np.int64)]))
+            # pack the results, so that documents do not get a row for each block
+            done = np.concatenate(done, axis=1) if done else np.zeros((7, 0), np.int64)
+            part = done[0] % blocks
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(blocks + 1))
+            for n in np.flatnonzero(np.diff(ends)).tolist():
+                yield pa.record_batch([[n], [done[:, order[ends[n] : ends[n + 1]]].tobytes()]], schema=packed)
+
+        packed = pa.schema([("part", pa.int32()), ("sums", pa.binary())])
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Add up each text's sums from all blocks."""
+            found = [np.frombuffer(data, np.int64).reshape(7, -1) for b in batches for data in b.column("sums").to_pylist()]
+            if not found:
+                return
+            found = np.concatenate(found, axis=1)
+            rows, row = np.unique(found[0], return_inverse=True)
+            ids, valid = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+            named = found[2] == 1
+            ids[row[named]], valid[row[named]] = found[1, named], True
+            score, base, known, size = (np.bincount(row, values) for values in found[3:].view(np.float64))
+            yield pa.record_batch(
+                [pa.array(ids, mask=~valid), size.astype(np.int64), known.astype(np.int64), base, score],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
+            )
 
         keyed = docs.select(
             F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), F.col("text").cast("string")
@@ -248,12 +269,12 @@ class KatzModel:
         parts = (
             asked.unionByName(tables, allowMissingColumns=True)
             .repartition(blocks, "block")
-            .mapInArrow(answer, "row_id long, doc_id long, score double, base_score double, n_known double, n_tokens double")
+            .mapInArrow(answer, "part int, sums binary")
+            .repartition(blocks, "part").drop("part")
+            .mapInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
         )
-        whole = parts.groupBy("row_id").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in parts.columns[2:]))
-        return whole.select(
-            "doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-            F.lit(self.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        return parts.select(
+            "doc_id", "n_tokens", "n_known", F.lit(self.tokens).cast("long").alias("train_tokens"), "base_score", "score"
         )
 
 
