@@ -12,7 +12,6 @@ Tasks pack their own partition as it streams by, so no token is shuffled.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from itertools import count
@@ -24,11 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pavelab.llm.words import SPACE, slices
+from pavelab.llm.words import as_array, slices, split_words
 
 PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
     offset long, sequence_tokens int, step_id long"""
-CHUNK = re.compile(f"[^{SPACE}]+")
 
 
 class Piece(NamedTuple):
@@ -47,7 +45,7 @@ class ChunkTokenizer:
     runs that differ only in ASCII case or in a closing full stop or comma share their word's ids.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -58,19 +56,32 @@ class ChunkTokenizer:
         self.words: dict[str, bytes] = {}
         self.most = most
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [CHUNK.findall(text) for text in texts]
-        new = set().union(*chunks).difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known, self.words = {}, {}
-            new = set().union(*chunks)
-        split = [(chunk, *self.split(chunk)) for chunk in new]
+    def learn(self, chunks: set[str]) -> None:
+        split = [(chunk, *self.split(chunk)) for chunk in chunks]
         words = list({part for _, *parts in split for part in parts}.difference(self.words))
         for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
             self.words[word] = np.array(code.ids, "<u4").tobytes()
         for chunk, word, close in split:
             self.known[chunk] = self.words[word] + self.words[close]
-        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and where each text's ids begin (one more entry than texts)."""
+        words, offsets = split_words(texts)
+        coded = as_array(words.dictionary_encode())
+        chunks = coded.dictionary.to_pylist()
+        new = set(chunks).difference(self.known)
+        if len(self.known) + len(new) > self.most:
+            self.known, self.words = {}, {}
+            new = set(chunks)
+        self.learn(new)
+        codes = list(map(self.known.__getitem__, chunks))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        ids, begin = np.frombuffer(b"".join(codes), "<u4"), np.cumsum(sizes) - sizes
+        used = coded.indices.to_numpy(zero_copy_only=False)
+        sizes = sizes[used]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        # ids of the n-th word follow each other from begin[n] on
+        return ids[np.arange(ends[-1]) + np.repeat(begin[used] - ends[:-1], sizes)], ends[offsets]
 
     @staticmethod
     def split(chunk: str) -> tuple[str, str]:
@@ -221,13 +232,13 @@ def pack_documents(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = ChunkTokenizer(tokenizer_path)
         packer = TierPacker(tiers, pool_tokens, step_tokens, TaskContext.get().partitionId() << 36)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for doc_id, code in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
-                    ids = np.frombuffer(code + end, "<u4")
-                    yield from packer.add(Piece(doc_id, 0, len(ids), ids))
+                ids, offsets = tokenizer.encode(part.column("text"))
+                for doc_id, start, stop in zip(part.column("doc_id").to_pylist(), offsets, offsets[1:], strict=False):
+                    own = np.append(ids[start:stop], end)
+                    yield from packer.add(Piece(doc_id, 0, len(own), own))
         yield from packer.pack(last=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

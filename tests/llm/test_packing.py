@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,9 +27,11 @@ def documents():
 def test_chunks_encode_as_whole_texts():
     texts = [text or "" for _, text, _ in documents()]
     want = [code.ids for code in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
-    for most in (500_000, 4):
-        got = ChunkTokenizer(PATH, most=most).encode(texts)
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+    for most in (1_000_000, 4):
+        tokenizer = ChunkTokenizer(PATH, most=most)
+        for _ in range(2):
+            ids, offsets = tokenizer.encode(pa.array(texts))
+            assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
 
 
 @pytest.mark.parametrize("pool", [3_000, 1_000_000])
