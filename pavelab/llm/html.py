@@ -131,15 +131,22 @@ def host_templates(pages: DataFrame, share: float, least_pages: int) -> DataFram
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html", 16_000_000):
-                rows = []
-                for host, page, html in zip(*(part.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-                    hashes, counts, element = token_hashes(*read_blocks(html or ""))
-                    vector = pd.util.hash_array(counts * 2**40 + page).view(np.int64)
-                    rows.append(pd.DataFrame({"host": host, "token": hashes, "element": element, "pages": 1, "vector": vector}))
-                    rows.append(pd.DataFrame({"host": [host], "token": [0], "element": [True], "pages": [1], "vector": [0]}))
-                found = pd.concat(rows).groupby(["host", "token", "element"], sort=False, dropna=False)
-                out = found.agg(pages=("pages", "sum"), vector=("vector", lambda v: np.bitwise_xor.reduce(v.to_numpy()))).reset_index()
-                yield pa.RecordBatch.from_pandas(out, schema=schema, preserve_index=False)
+                found = [token_hashes(*read_blocks(html or "")) for html in part.column("html").to_pylist()]
+                sizes = [len(hashes) + 1 for hashes, _, _ in found]
+                # token 0 counts the host's pages
+                token, count, element = (np.concatenate([np.append(x[k], k and 1) for x in found]) for k in range(3))
+                host, names = pd.factorize(part.column("host").to_pandas())
+                host, page = np.repeat(host, sizes), np.repeat(part.column("page").to_numpy(), sizes)
+                vector = pd.util.hash_array(count * 2**40 + page).view(np.int64)
+                order = np.lexsort((element, token, host))
+                host, token, element = host[order], token[order], element[order].astype(bool)
+                new = (np.diff(host, prepend=-1) != 0) | (np.diff(token, prepend=~token[:1]) != 0) | (np.diff(element, prepend=~element[:1]))
+                starts = np.flatnonzero(new)
+                yield pa.record_batch(
+                    [pa.array(names[host[starts]], pa.string()), token[starts], element[starts],
+                     np.diff(np.append(starts, len(order))), np.bitwise_xor.reduceat(vector[order], starts)],
+                    schema=schema,
+                )
 
     schema = pa.schema([
         ("host", pa.string()), ("token", pa.int64()), ("element", pa.bool_()), ("pages", pa.int64()), ("vector", pa.int64())])

@@ -39,7 +39,7 @@ class Piece(NamedTuple):
 
 
 class ChunkTokenizer:
-    """Token ids of whole texts by a tokenizer for which white space always ends a token.
+    """Token ids of whole texts by a tokenizer for which white space always ends a word.
 
     Distinct runs between white space are encoded once and remembered, up to ``most`` of them;
     runs that differ only in ASCII case or in a closing full stop or comma share their word's ids.
@@ -52,18 +52,35 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        close = self.tokenizer.model.end_of_word_suffix
+        if not close:
+            raise ValueError("the vocabulary must mark the ends of words")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[n for token, n in self.tokenizer.get_vocab().items() if token.endswith(close)]] = True
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.most = most
 
     def learn(self, chunks: set[str]) -> None:
         split = [(chunk, *self.split(chunk)) for chunk in chunks]
-        words = list({part for _, *parts in split for part in parts}.difference(self.words))
-        for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+        words = {part for _, *parts in split for part in parts}.difference(self.words)
+        plain = [word for word in words if word.isalpha() and max(word) < "\u0250"]
+        for start in range(0, len(plain), 100):
+            self.learn_plain(plain[start : start + 100])
+        others = list(words.difference(plain))
+        for word, code in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
             self.words[word] = np.array(code.ids, "<u4").tobytes()
         for chunk, word, close in split:
             self.known[chunk] = self.words[word] + self.words[close]
 
+    def learn_plain(self, words: list[str]) -> None:
+        """Encode words of Latin letters as one text; each of them ends where a token ends a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        for word, start, stop in zip(words, [0, *ends], ends, strict=False):
+            self.words[word] = data[start:stop]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin (one more entry than texts)."""
         words, offsets = split_words(texts)
