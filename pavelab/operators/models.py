@@ -128,14 +128,14 @@ class SearchResult:
         return self.cv_rmse[self.best_index]
 
 
-def fit_partitions(n_rows: int, rows_per_partition: int = 200_000, max_partitions: int = 4096) -> int:
+def fit_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
     """Partition count for model fitting, from the measured row count.
 
     Tree learners run one job per level and the search runs hundreds of
     fits, so tiny partitions cost more in scheduling than they save; large
     inputs still get one task per ``rows_per_partition`` rows.
     """
-    return max(1, min(max_partitions, -(-n_rows // rows_per_partition)))
+    return max(1, -(-n_rows // rows_per_partition))
 
 
 def stable_order(df: DataFrame, partitions: int) -> DataFrame:

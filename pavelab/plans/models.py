@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -48,7 +49,8 @@ MAX_SEARCH_PARALLELISM = 16
 # Bump when the way fits are made changes, so stored searches are redone.
 SEARCH_VERSION = 2
 
-_searches: dict[tuple, M.SearchResult] = {}
+# by the folder that is named after the digest of the training rows
+_searches: dict[str, M.SearchResult] = {}
 
 
 def _model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -108,25 +110,22 @@ def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
     same rows loads it instead of searching again, and any change to the
     rows or the grid searches afresh.
     """
-    key = (spark.sparkContext.applicationId, data_dir, family)
-    if key in _searches:
-        return _searches[key]
     train, test = _model_input(spark, data_dir)
     path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family)}")
-    result = _load_search(spark, path)
+    result = _searches.get(path) or _load_search(spark, path)
     if result is None:
         result = M.tune(
             train, family, FEATURES_OF[family], P.TARGET, GRIDS[family],
             seed=P.MODEL_SEED,
             parallelism=max(2, min(MAX_SEARCH_PARALLELISM, spark.sparkContext.defaultParallelism)),
         )
-        scored = result.model.transform(test)
-        result.extra["test_rmse"] = M.rmse(scored, P.TARGET)
-        result.extra["n_train"] = train.count()
-        result.extra["n_test"] = test.count()
         _save_search(spark, path, result)
-    _searches[key] = result
-    return result
+    _searches[path] = result
+    # the held-out rows are no part of the digest, so their errors are always computed
+    measures = {
+        "test_rmse": M.rmse(result.model.transform(test), P.TARGET), "n_train": train.count(), "n_test": test.count()
+    }
+    return replace(result, extra=result.extra | measures)
 
 
 _RUN_SCHEMA = StructType(

@@ -33,7 +33,8 @@ from pavelab.plans.sql_common import (
     date_sql,
 )
 from pavelab.sources import RAW_SCHEMAS, load_raw_tables, read_csv_typed, read_raw, write_csv
-from pavelab.sources.storage import stored_path, write_stored
+from pavelab.sources.storage import input_state, stored_path, write_stored
+from pavelab.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,8 @@ FEATURE_TABLE = "feature_table"
 FEATURE_TABLE_ALL_STATES = "feature_table_all_states"
 
 # Tables written by this process, so later jobs of one run reuse them.
-_built: set[tuple[str, str]] = set()
+# the state of the inputs that each feature table of this run was built from
+_built: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def _app_key(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -57,10 +59,16 @@ def feature_rows(spark: SparkSession, data_dir: str, states=P.STUDY_STATES) -> D
     return enrich_complete(surveys, raw.climate, raw.grid_section, raw.traffic_annual)
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> str:
+    tables = ["rutting", "grid_section", "traffic_annual", *P.CLIMATE_TABLES]
+    return input_state(spark, [table_path(data_dir, name) for name in tables])
+
+
 def _build(spark: SparkSession, data_dir: str, states, name: str) -> DataFrame:
     rows = feature_rows(spark, data_dir, states)
+    state = _inputs(spark, data_dir)
     path = write_stored(rows, spark, data_dir, name)
-    _built.add(_app_key(spark, path))
+    _built[_app_key(spark, stored_path(spark, data_dir, name))] = (state, path)
     for stage, n in preparation_counts(spark, data_dir, states, stored=spark.read.parquet(path)).collect():
         log.info("preparation %s: %d rows", stage, n)
     return spark.read.parquet(path)
@@ -82,9 +90,9 @@ def build_feature_table_with_west(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table, built first unless this run already wrote it."""
-    path = stored_path(spark, data_dir, FEATURE_TABLE)
-    if _app_key(spark, path) not in _built:
+    """The stored feature table, built first unless this run wrote it from the same input files."""
+    state, path = _built.get(_app_key(spark, stored_path(spark, data_dir, FEATURE_TABLE)), (None, None))
+    if state != _inputs(spark, data_dir):
         return build_feature_table(spark, data_dir)
     return spark.read.parquet(path)
 

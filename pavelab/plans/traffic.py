@@ -125,12 +125,9 @@ def monthly_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, measures in P.CLIMATE_TABLES.items():
         side = raw.climate[t].select(*P.CLIMATE_KEYS, *measures)
         out = out.join(complete_rows(side, measures), list(P.CLIMATE_KEYS))
-    # Only surveyed section-months are rolled up: the semi-join trims the
-    # largest table before its aggregation (Spark broadcasts the key set
-    # when its measured size allows, and shuffles it otherwise).
-    surveyed = s.select(*PERIOD_KEYS).distinct()
+    # The largest table is summed before anything else: tasks add up their own
+    # rows first, so a station with very many rows shuffles only sums.
     daily = daily_extracts(spark, data_dir).withColumn("SHRP_ID", normalize_id("SHRP_ID"))
-    daily = daily.join(surveyed, list(PERIOD_KEYS), "left_semi")
     rolled = rollup_period(daily, PERIOD_KEYS, P.DAILY_COUNTS, normalized=True)
     counts = complete_rows(rolled.select(*PERIOD_KEYS, *MONTHLY_TRUCK_CLASSES), MONTHLY_TRUCK_CLASSES)
     return out.join(counts, list(PERIOD_KEYS)).select(*MONTHLY_FEATURE_COLUMNS)

@@ -67,6 +67,18 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of all files at ``paths``; it changes when they do."""
+    found = []
+    for path in paths:
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.md5(repr(sorted(found)).encode()).hexdigest()
+
+
 def save_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write ``df`` as the newest version of ``name`` and read it back."""
     return df.sparkSession.read.parquet(write_stored(df, df.sparkSession, data_dir, name))

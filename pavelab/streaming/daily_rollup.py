@@ -20,22 +20,23 @@ from pyspark.sql import functions as F
 from pavelab import presets as P
 from pavelab.functions import normalize_id, row_total
 from pavelab.sources.storage import stored_path
-from pavelab.sources.tables import RAW_SCHEMAS
+from pavelab.sources.tables import RAW_SCHEMAS, table_path
 
 KEYS = ("STATE_CODE", "SHRP_ID", "YEAR", "MONTH")
 # The checkpointed state belongs to this query shape; a new shape needs a
 # new folder, so the version is part of the folder name.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
-def daily_count_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """Daily count files in ``folder`` matching ``file_glob``, as a stream."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["traffic_daily"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, table: str, path: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at ``path``, a file or a folder, as a stream of rows of ``table``.
+
+    A batch takes all files that are there, or about ``bytes_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 def running_sums(stream: DataFrame) -> DataFrame:
@@ -76,11 +77,10 @@ def current_sums(spark: SparkSession, output: str, upto_batch: int | None = None
 
 def run_daily_rollup(
     spark: SparkSession,
-    folder: str,
-    file_glob: str,
+    path: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
     snapshot_every: int = 20,
 ) -> DataFrame:
     """Process every file available now, then return the current sums.
@@ -97,7 +97,7 @@ def run_daily_rollup(
             snap.write.mode("overwrite").parquet(f"{output}/snapshots/upto={batch_id}")
 
     query = (
-        running_sums(daily_count_stream(spark, folder, file_glob, files_per_batch))
+        running_sums(file_stream(spark, "traffic_daily", path, bytes_per_batch))
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
@@ -112,5 +112,5 @@ def stream_daily_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     """Section-month sums of ``traffic_daily`` maintained by a stream."""
     root = stored_path(spark, data_dir, f"daily_rollup_stream_{STATE_VERSION}")
     return run_daily_rollup(
-        spark, data_dir, "traffic_daily.parquet", f"{root}/table", f"{root}/checkpoint"
+        spark, table_path(data_dir, "traffic_daily"), f"{root}/table", f"{root}/checkpoint"
     )

@@ -15,33 +15,25 @@ from pavelab import presets as P
 from pavelab.operators.integrate import enrich_complete, region_surveys
 from pavelab.sources import load_raw_tables
 from pavelab.sources.storage import stored_path
-from pavelab.sources.tables import RAW_SCHEMAS
+from pavelab.sources.tables import table_path
+from pavelab.streaming.daily_rollup import file_stream
 
 # The checkpoint belongs to this query shape; the version names its folder.
-STATE_VERSION = "v1"
-
-
-def survey_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["rutting"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+STATE_VERSION = "v2"
 
 
 def run_survey_enrichment(
     spark: SparkSession,
-    surveys_folder: str,
-    file_glob: str,
+    surveys_path: str,
     lookups_dir: str,
     output: str,
     checkpoint: str,
     states=P.STUDY_STATES,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every survey file available now; return the appended table."""
     raw = load_raw_tables(spark, lookups_dir)
-    surveys = region_surveys(survey_stream(spark, surveys_folder, file_glob), states)
+    surveys = region_surveys(file_stream(spark, "rutting", surveys_path, bytes_per_batch), states)
     rows = enrich_complete(surveys, raw.climate, raw.grid_section, raw.traffic_annual)
     query = (
         rows.writeStream.outputMode("append")
@@ -59,5 +51,5 @@ def stream_survey_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of ``rutting`` built by a stream against static lookups."""
     root = stored_path(spark, data_dir, f"survey_stream_{STATE_VERSION}")
     return run_survey_enrichment(
-        spark, data_dir, "rutting.parquet", data_dir, f"{root}/table", f"{root}/checkpoint"
+        spark, table_path(data_dir, "rutting"), data_dir, f"{root}/table", f"{root}/checkpoint"
     )

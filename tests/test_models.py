@@ -116,7 +116,7 @@ def test_seeded_fit_repeats(spark, sf001):
 def test_fit_partitions_grow_with_rows():
     assert M.fit_partitions(10) == 1
     assert M.fit_partitions(200_001) == 2
-    assert M.fit_partitions(10**12) == 4096
+    assert M.fit_partitions(10**12) == 5_000_000
 
 
 def _elastic_net_cd(z, y, lam, alpha, iters=20000, tol=1e-13):

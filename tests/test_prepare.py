@@ -120,9 +120,17 @@ def test_rollup_sums_before_the_shuffle(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_monthly_feature_table_trims_daily_rows_before_rolling_up(spark, sf001):
-    plan = traffic.monthly_feature_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in plan
+def test_monthly_feature_table_sums_before_the_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = traffic.monthly_feature_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # of the operators above the scan of daily rows, partial sums come first
+    lines = plan.split("\n")
+    scan = next(n for n, line in enumerate(lines) if "traffic_daily.parquet" in line)
+    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "partial_sum" in line or "Join" in line]
+    assert "partial_sum" in above[0]
 
 
 def test_csv_reader_declared_versus_inferred(spark, tmp_path):

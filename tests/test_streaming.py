@@ -38,16 +38,16 @@ def test_daily_rollup_over_many_batches_and_a_restart(spark, sf001, tmp_path):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), inbox / f"{os.path.basename(p)}-{f}")
-    run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2)
+    run_daily_rollup(spark, str(inbox), out, ck, bytes_per_batch=1, snapshot_every=2)
     for p in parts[2:]:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), inbox / f"{os.path.basename(p)}-{f}")
-    got = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2).collect()
+    got = run_daily_rollup(spark, str(inbox), out, ck, bytes_per_batch=1, snapshot_every=2).collect()
     want = duck(sf001).execute(DAILY_TRAFFIC_ROLLUP_SQL).fetchall()
     assert as_multiset(map(tuple, got)) == as_multiset(want)
     # a rerun with nothing new changes nothing
-    again = run_daily_rollup(spark, str(inbox), "*.parquet", out, ck, snapshot_every=2).collect()
+    again = run_daily_rollup(spark, str(inbox), out, ck, bytes_per_batch=1, snapshot_every=2).collect()
     assert as_multiset(map(tuple, again)) == as_multiset(want)
     # four batches with a snapshot every second one: reads start at a snapshot
     assert os.path.isdir(os.path.join(out, "snapshots", "upto=3"))
@@ -58,8 +58,8 @@ def test_survey_enrichment_stream_equals_batch(spark, sf001, tmp_path):
     inbox = tmp_path / "surveys"
     rutting.repartition(3).write.parquet(str(inbox))
     out, ck = str(tmp_path / "ft"), str(tmp_path / "ck")
-    got = run_survey_enrichment(spark, str(inbox), "*.parquet", sf001, out, ck).collect()
+    got = run_survey_enrichment(spark, str(inbox), sf001, out, ck).collect()
     want = duck(sf001).execute(FEATURE_TABLE_SQL).fetchall()
     assert as_multiset(map(tuple, got)) == as_multiset(want)
-    again = run_survey_enrichment(spark, str(inbox), "*.parquet", sf001, out, ck).collect()
+    again = run_survey_enrichment(spark, str(inbox), sf001, out, ck).collect()
     assert len(again) == len(got)
