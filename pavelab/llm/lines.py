@@ -40,12 +40,11 @@ def token_set(words: Column) -> Column:
     return F.array_distinct(F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - RUN + 1, F.lit(1))))
 
 
-def matching_classes(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes whose token sets reach ``threshold``, the one with the earlier ``first`` line as ``a``.
+def matching_classes(classes: DataFrame, threshold: float, broadcast_rows: int = 500_000) -> DataFrame:
+    """Pairs ``id_a``, ``id_b`` of classes whose token sets reach ``threshold``, each pair once.
 
-    ``classes`` has ``id``, ``first`` (a struct that orders lines) and ``tokens``.
+    ``classes`` has a struct ``id`` and ``tokens``.
     """
-    spark = classes.sparkSession
     counted = (
         classes.select(F.explode("tokens").alias("token"))
         .groupBy(F.pmod("token", F.lit(COUNTERS)).cast("int").alias("counter")).count()
@@ -53,33 +52,39 @@ def matching_classes(classes: DataFrame, threshold: float) -> DataFrame:
     counts = [0] * COUNTERS
     for counter, n in counted.collect():
         counts[counter] = n
-    rarity = spark.createDataFrame([(counts,)], "counts array<long>").scalar()
+    rarity = classes.sparkSession.createDataFrame([(counts,)], "counts array<long>").scalar()
     ordered = classes.withColumn("counts", rarity).select(
-        "id", "first", F.size("tokens").alias("size"),
+        "id", F.size("tokens").alias("size"),
         F.sort_array(F.transform("tokens", lambda t: F.struct(
             F.get("counts", F.pmod(t, F.lit(COUNTERS)).cast("int")).alias("n"), t.alias("token")))).alias("tokens"),
     )
     prefix = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    posted = ordered.select("id", "first", "size", F.posexplode(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "token"))
-    posted = materialize(posted.select("id", "first", "size", "at", "token.token"))
-    a, b = (posted.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "first", "size", "at"))) for side in "ab")
+    posted = (
+        ordered.select("id.*", "size", F.posexplode(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "entry"))
+        .select(F.col("entry.token").alias("token"), "class_a", "class_b", "size", "at")
+        .repartition("token")  # both sides of the join read this one exchange
+    )
+    a, b = (
+        posted.select("token", F.struct("class_a", "class_b").alias(f"id_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "at")))
+        for side in "ab"
+    )
     # the overlap that the threshold demands, and the most that is possible with this token at these places
     least = F.ceil((F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - 1e-9)
     most = F.least("at_a", "at_b") + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    pairs = (
+    pairs = materialize(
         a.join(b, "token")
-        .where(F.col("first_a") < F.col("first_b"))
+        .where(F.col("id_a") < F.col("id_b"))
         .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9)
         .where(most >= least)
         .select("id_a", "id_b").distinct()
     )
-    tokens = [classes.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}")) for side in "ab"]
+    # few pairs go to the tokens; many are joined with them by a shuffle
+    few = pairs.count() <= broadcast_rows
+    for side in "ab":
+        tokens = classes.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}"))
+        pairs = tokens.join(F.broadcast(pairs) if few and side == "a" else pairs, f"id_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (
-        pairs.join(tokens[0], "id_a").join(tokens[1], "id_b")
-        .where(shared >= (F.size("tokens_a") + F.size("tokens_b") - shared) * threshold - 1e-9)
-        .select("id_a", "id_b")
-    )
+    return pairs.where(shared >= (F.size("tokens_a") + F.size("tokens_b") - shared) * threshold - 1e-9).select("id_a", "id_b")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -92,7 +97,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         # split once: a lambda would split again for each word
         .select("id", "first", token_set(F.col("words")).alias("tokens"))
     )
-    matched = matching_classes(classes, threshold).select(F.col("id_b").alias("id")).distinct()
+    pairs = matching_classes(classes.select("id", "tokens"), threshold)
+    first = {side: classes.select(F.col("id").alias(f"id_{side}"), F.col("first").alias(f"first_{side}")) for side in "ab"}
+    later = F.when(F.col("first_a") < F.col("first_b"), F.col("id_b")).otherwise(F.col("id_a"))
+    matched = pairs.join(first["a"], "id_a").join(first["b"], "id_b").select(later.alias("id")).distinct()
     judged = classes.select("id", "first").join(matched.withColumn("matched", F.lit(True)), "id", "left")
     found = lines.select(place.alias("place"), F.struct("class_a", "class_b").alias("id")).join(judged, "id")
     return found.where(F.col("matched").isNotNull() | (F.col("place") != F.col("first"))).select("place.*")
