@@ -40,7 +40,13 @@ def token_set(words: Column) -> Column:
     return F.array_distinct(F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - RUN + 1, F.lit(1))))
 
 
-def matching_classes(classes: DataFrame, threshold: float, broadcast_rows: int = 500_000) -> DataFrame:
+def small(table: DataFrame, most: int = 500_000) -> DataFrame:
+    """Store a table of short rows, and mark it for broadcast if it has at most ``most`` of them."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= most else table
+
+
+def matching_classes(classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``id_a``, ``id_b`` of classes whose token sets reach ``threshold``, each pair once.
 
     ``classes`` has a struct ``id`` and ``tokens``.
@@ -78,11 +84,12 @@ def matching_classes(classes: DataFrame, threshold: float, broadcast_rows: int =
         .where(most >= least)
         .select("id_a", "id_b").distinct()
     )
-    # few pairs go to the tokens; many are joined with them by a shuffle
-    few = pairs.count() <= broadcast_rows
+    # only the tokens of classes in pairs move on
+    wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    candidates = classes.join(small(wanted), "id", "left_semi")
     for side in "ab":
-        tokens = classes.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}"))
-        pairs = tokens.join(F.broadcast(pairs) if few and side == "a" else pairs, f"id_{side}")
+        tokens = candidates.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}"))
+        pairs = pairs.join(tokens, f"id_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.where(shared >= (F.size("tokens_a") + F.size("tokens_b") - shared) * threshold - 1e-9).select("id_a", "id_b")
 
@@ -118,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs = docs.drop("n_lines", "removed_lines")
     gone = repeated_lines(docs, threshold).distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("_gone"))
     gone = gone.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    joined = docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    joined = docs.join(small(gone), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("_gone", n)), "\n")
     return joined.select(
