@@ -5,39 +5,51 @@ two lines match if the Jaccard similarity of their token sets reaches a threshol
 Lines with the same words are one class. Of each class, only the rarest tokens
 are joined, so many that two matching lines must share one of them; lengths and
 positions rule out most pairs, and the rest are verified on all tokens.
+
+A line is first compared with the earliest line under each of its tokens. That
+settles most edited copies of one line; only what is left meets every earlier line
+under its tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pavelab.sources.storage import materialize
 
-SPACE = r"\x20\x09-\x0D"
-SPACES = " \t\n\x0b\x0c\r"
+#: white space besides the space and the end of a line
+CONTROLS = "\t\x0b\x0c\r"
 RUN = 5
 #: token counts are kept for so many hashes, which bounds what tasks receive
 COUNTERS = 1 << 16
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Lines that hold a word: document key, ``line_no`` from 0, ``words`` joined by one space, and their class."""
+    """Lines that hold a word: ``place`` (document key and line number from 0), ``words`` joined by one space, and class."""
+    rare = reduce(or_, (F.contains("text", F.lit(c)) for c in CONTROLS))
+    text = F.when(rare, F.translate("text", CONTROLS, " " * len(CONTROLS))).otherwise(F.col("text"))
     lines = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line")
     )
-    words = F.regexp_replace(F.btrim("line", F.lit(SPACES)), f"[{SPACE}]+", " ")
-    lines = lines.select("doc_id", "text_hash", "line_no", words.alias("words")).where("words != ''")
+    single = F.array_join(F.array_remove(F.split("line", " "), ""), " ")
+    words = F.when(F.contains("line", F.lit("  ")), single).otherwise(F.trim("line"))
+    lines = lines.select(F.struct("doc_id", "text_hash", "line_no").alias("place"), words.alias("words")).where("words != ''")
     return lines.select("*", F.xxhash64("words").alias("class_a"), F.xxhash64(F.lit(1), "words").alias("class_b"))
 
 
-def token_set(words: Column) -> Column:
-    """Hashes of the distinct runs of five words; a shorter line is one run."""
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``place`` and ``tokens``: hashes of the distinct runs of five words; a shorter line is one run."""
 
     def run(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, *(F.get(words, at + k) for k in range(1, RUN)))
+        return F.xxhash64(word, *(F.get("words", at + k) for k in range(1, RUN)))
 
-    return F.array_distinct(F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - RUN + 1, F.lit(1))))
+    runs = F.slice(F.transform("words", run), 1, F.greatest(F.size("words") - RUN + 1, F.lit(1)))
+    # split in a step of its own: a lambda would split again for each word
+    return lines.select("place", F.split("words", " ").alias("words")).select("place", F.array_distinct(runs).alias("tokens"))
 
 
 def small(table: DataFrame, most: int = 500_000) -> DataFrame:
@@ -46,70 +58,72 @@ def small(table: DataFrame, most: int = 500_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most else table
 
 
-def matching_classes(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``id_a``, ``id_b`` of classes whose token sets reach ``threshold``, each pair once.
-
-    ``classes`` has a struct ``id`` and ``tokens``.
-    """
+def rarest_tokens(lines: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Rows ``token``, ``place``, ``size``, ``at`` for the rarest tokens of each class; ``at`` counts from 0."""
+    # the outer form: a plain explode would test each array first, and so build it twice
     counted = (
-        classes.select(F.explode("tokens").alias("token"))
+        with_tokens(lines).select(F.explode_outer("tokens").alias("token"))
         .groupBy(F.pmod("token", F.lit(COUNTERS)).cast("int").alias("counter")).count()
     )
     counts = [0] * COUNTERS
     for counter, n in counted.collect():
         counts[counter] = n
-    rarity = classes.sparkSession.createDataFrame([(counts,)], "counts array<long>").scalar()
-    ordered = classes.withColumn("counts", rarity).select(
-        "id", F.size("tokens").alias("size"),
+    rarity = lines.sparkSession.createDataFrame([(counts,)], "counts array<long>").scalar()
+    ordered = with_tokens(classes).withColumn("counts", rarity).select(
+        "place", F.size("tokens").alias("size"),
         F.sort_array(F.transform("tokens", lambda t: F.struct(
             F.get("counts", F.pmod(t, F.lit(COUNTERS)).cast("int")).alias("n"), t.alias("token")))).alias("tokens"),
     )
     prefix = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    posted = (
-        ordered.select("id.*", "size", F.posexplode(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "entry"))
-        .select(F.col("entry.token").alias("token"), "class_a", "class_b", "size", "at")
-        .repartition("token")  # both sides of the join read this one exchange
-    )
-    a, b = (
-        posted.select("token", F.struct("class_a", "class_b").alias(f"id_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "at")))
-        for side in "ab"
-    )
+    return ordered.select(
+        "place", "size", F.posexplode_outer(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "entry")
+    ).select("entry.token", "place", "size", "at")
+
+
+def may_match(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and the places of a shared token leave two lines, given as structs, a chance."""
+    sizes, places = ([F.col(f"{side}.{c}") for side in (a, b)] for c in ("size", "at"))
     # the overlap that the threshold demands, and the most that is possible with this token at these places
-    least = F.ceil((F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - 1e-9)
-    most = F.least("at_a", "at_b") + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    pairs = materialize(
-        a.join(b, "token")
-        .where(F.col("id_a") < F.col("id_b"))
-        .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9)
-        .where(most >= least)
-        .select("id_a", "id_b").distinct()
+    least = F.ceil((sizes[0] + sizes[1]) * (threshold / (1 + threshold)) - 1e-9)
+    most = F.least(*places) + F.least(sizes[0] - places[0], sizes[1] - places[1])
+    return (F.least(*sizes) >= F.greatest(*sizes) * threshold - 1e-9) & (most >= least)
+
+
+def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
+    """``place`` of each class, at its first line, that matches a class with an earlier first line."""
+    classes = lines.groupBy("class_a", "class_b").agg(F.min(F.struct("place", "words")).alias("line")).select("line.*")
+    same = Window.partitionBy("token")
+    own = F.struct("place", "size", "at")
+    shared = materialize(
+        rarest_tokens(lines, classes, threshold).select("token", own.alias("own"))
+        .withColumn("head", F.min("own").over(same)).withColumn("lines", F.count("*").over(same))
+        .where("lines > 1").drop("lines")
     )
-    # only the tokens of classes in pairs move on
-    wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    candidates = classes.join(small(wanted), "id", "left_semi")
-    for side in "ab":
-        tokens = candidates.select(F.col("id").alias(f"id_{side}"), F.col("tokens").alias(f"tokens_{side}"))
-        pairs = pairs.join(tokens, f"id_{side}")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.where(shared >= (F.size("tokens_a") + F.size("tokens_b") - shared) * threshold - 1e-9).select("id_a", "id_b")
+    wanted = small(shared.select("own.place").distinct())
+    sets = materialize(with_tokens(lines.join(wanted, "place", "left_semi")).dropDuplicates(["place"]))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.distinct()
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("place").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+        both = F.size(F.array_intersect("tokens_a", "tokens_b"))
+        return pairs.where(both >= (F.size("tokens_a") + F.size("tokens_b") - both) * threshold - 1e-9).select(F.col("b").alias("place")).distinct()
+
+    later = shared.where("head.place < own.place")
+    settled = small(verified(later.where(may_match("head", "own", threshold)).select(F.col("head.place").alias("a"), F.col("own.place").alias("b"))))
+    left = later.join(settled, F.col("own.place") == settled["place"], "left_anti")
+    others = shared.select("token", F.col("own").alias("other")).where("other.place != head.place")
+    pairs = left.join(others, "token").where("other.place < own.place").where(may_match("other", "own", threshold))
+    return settled.union(verified(pairs.select(F.col("other.place").alias("a"), F.col("own.place").alias("b"))))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Lines to remove: ``doc_id``, ``text_hash``, ``line_no``."""
     lines = document_lines(docs)
-    place = F.struct("doc_id", "text_hash", "line_no")
-    classes = materialize(
-        lines.groupBy("class_a", "class_b").agg(F.min(F.struct(place.alias("first"), F.col("words"))).alias("line"))
-        .select(F.struct("class_a", "class_b").alias("id"), "line.first", F.split("line.words", " ").alias("words"))
-        # split once: a lambda would split again for each word
-        .select("id", "first", token_set(F.col("words")).alias("tokens"))
-    )
-    pairs = matching_classes(classes.select("id", "tokens"), threshold)
-    first = {side: classes.select(F.col("id").alias(f"id_{side}"), F.col("first").alias(f"first_{side}")) for side in "ab"}
-    later = F.when(F.col("first_a") < F.col("first_b"), F.col("id_b")).otherwise(F.col("id_a"))
-    matched = pairs.join(first["a"], "id_a").join(first["b"], "id_b").select(later.alias("id")).distinct()
-    judged = classes.select("id", "first").join(matched.withColumn("matched", F.lit(True)), "id", "left")
-    found = lines.select(place.alias("place"), F.struct("class_a", "class_b").alias("id")).join(judged, "id")
+    matched = lines_with_earlier_match(lines, threshold).withColumn("matched", F.lit(True))
+    firsts = lines.groupBy("class_a", "class_b").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    judged = firsts.join(matched, F.col("first") == F.col("place"), "left").where("copies > 1 or matched")
+    found = lines.select("place", "class_a", "class_b").join(small(judged.drop("place", "copies")), ["class_a", "class_b"])
     return found.where(F.col("matched").isNotNull() | (F.col("place") != F.col("first"))).select("place.*")
 
 
