@@ -81,11 +81,13 @@ def rarest_tokens(lines: DataFrame, classes: DataFrame, threshold: float) -> Dat
 
 
 def may_match(a: str, b: str, threshold: float) -> Column:
-    """Whether sizes and the places of a shared token leave two lines, given as structs, a chance."""
+    """Whether two lines, given as structs, can match if this token is the first that they share.
+
+    All that they share then lies from here on in both. A pair that matches passes at its first shared token.
+    """
     sizes, places = ([F.col(f"{side}.{c}") for side in (a, b)] for c in ("size", "at"))
-    # the overlap that the threshold demands, and the most that is possible with this token at these places
     least = F.ceil((sizes[0] + sizes[1]) * (threshold / (1 + threshold)) - 1e-9)
-    most = F.least(*places) + F.least(sizes[0] - places[0], sizes[1] - places[1])
+    most = F.least(sizes[0] - places[0], sizes[1] - places[1])
     return (F.least(*sizes) >= F.greatest(*sizes) * threshold - 1e-9) & (most >= least)
 
 
