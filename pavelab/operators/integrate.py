@@ -101,17 +101,21 @@ def enrich_outer(
     own month; unmatched surveys stay once with nulls and repeated matches
     multiply. Bridge rows whose cell has no climate month match nothing.
 
-    The merged climate is first joined with the distinct surveyed
-    (section, month) keys only, so the large climate side meets a small key
-    set on its own partitioning instead of being fanned out to every section
-    and shuffled again; the surveys then left-join that reduced side.
+    Each climate table is first cut to the surveyed cell-months, so only those
+    are merged and fanned out to sections.
     """
     keys = list(P.SURVEY_MONTH_KEYS)
     surveyed = surveys.where(
         F.col("SHRP_ID").isNotNull() & F.col("YEAR").isNotNull()
     ).select(*keys).distinct()
     cells = surveyed.join(normalized_bridge(grid).select("MERRA_ID", *P.SECTION_KEYS), list(P.SECTION_KEYS))
-    site_climate = cells.join(merge_climate(climate), list(P.CLIMATE_KEYS)).select(*keys, *P.CLIMATE_FEATURES)
+    cell_months = cells.select(*P.CLIMATE_KEYS).distinct()
+    known, present = cell_months, F.lit(False)
+    for t, measures in P.CLIMATE_TABLES.items():
+        side = climate[t].select(*P.CLIMATE_KEYS, *measures).join(cell_months, list(P.CLIMATE_KEYS), "left_semi")
+        known = known.join(side.withColumn(f"in_{t}", F.lit(True)), list(P.CLIMATE_KEYS), "left")
+        present = present | F.col(f"in_{t}").isNotNull()
+    site_climate = cells.join(known.where(present), list(P.CLIMATE_KEYS)).select(*keys, *P.CLIMATE_FEATURES)
     with_climate = surveys.join(site_climate, keys, "left")
     with_traffic = with_climate.join(normalized_traffic(traffic), list(P.TRAFFIC_KEYS), "left")
     return with_climate, with_traffic

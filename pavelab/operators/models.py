@@ -100,10 +100,10 @@ def rmse_evaluator(target: str) -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="rmse")
 
 
-def rmse(scored: DataFrame, target: str, prediction: str = "prediction") -> float:
-    """Root mean squared error as one distributed aggregate."""
+def rmse(scored: DataFrame, target: str, prediction: str = "prediction") -> float | None:
+    """Root mean squared error as one distributed aggregate; None without rows."""
     err = F.col(target) - F.col(prediction)
-    return float(scored.agg(F.sqrt(F.avg(err * err))).first()[0])
+    return scored.agg(F.sqrt(F.avg(err * err))).first()[0]
 
 
 def settings_text(setting: Mapping[str, object]) -> str:
@@ -158,7 +158,6 @@ def tune(
     target: str,
     grid: Mapping[str, Sequence],
     fold_col: str = "fold",
-    folds: int = 5,
     seed: int = 42,
     parallelism: int = 16,
 ) -> SearchResult:
@@ -169,7 +168,7 @@ def tune(
     pair is in flight at once on one cached copy of the training rows:
     a validator that runs folds one after another waits five times for its
     slowest setting and caches a train and a validation copy per fold. The
-    first of tied settings wins.
+    first of tied settings wins. Folds without rows are skipped.
     """
     pipe = model_pipeline(family, features, target, seed)
     est = pipe.getStages()[-1]
@@ -182,13 +181,14 @@ def tune(
         model = pipe.fit(rows.where(F.col(fold_col) != k), maps[j])
         return k, j, float(evaluator.evaluate(model.transform(rows.where(F.col(fold_col) == k))))
 
-    tasks = [(k, j) for k in range(folds) for j in range(len(maps))]
-    fold_rmse = np.zeros((folds, len(maps)))
     try:
+        folds = [k for k, in rows.select(fold_col).distinct().sort(fold_col).collect()]
+        tasks = [(k, j) for k in folds for j in range(len(maps))]
+        fold_rmse = {k: np.zeros(len(maps)) for k in folds}
         with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
             for k, j, m in pool.imap_unordered(inheritable_thread_target(rows.sparkSession)(score), tasks):
-                fold_rmse[k, j] = m
-        metrics = [float(v) for v in fold_rmse.mean(axis=0)]
+                fold_rmse[k][j] = m
+        metrics = [float(v) for v in np.mean(list(fold_rmse.values()), axis=0)]
         best = int(np.argmin(metrics))
         model = pipe.fit(rows, maps[best])
     finally:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -28,8 +29,14 @@ from pyspark.sql.types import (
 
 from pavelab import presets as P
 from pavelab.operators import models as M
+from pavelab.operators.collinearity import prune_stepwise
+from pavelab.operators.integrate import complete_rows, normalized_traffic
+from pavelab.operators.sampling import label_split
+from pavelab.plans.prepare import feature_table
 from pavelab.plans.profile import held_out_rows, training_rows
 from pavelab.plans.sql_common import PREP_CTES
+from pavelab.plans.traffic import MONTHLY_TRUCK_CLASSES, monthly_feature_table
+from pavelab.sources import read_raw
 from pavelab.sources.storage import stored_path
 
 GRIDS = {
@@ -54,15 +61,16 @@ _searches: dict[str, M.SearchResult] = {}
 
 
 def _model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    train = training_rows(spark, data_dir)
-    cols = list(P.ROW_KEYS) + [P.TARGET] + list(P.FEATURES) + ["fold"]
-    parts = M.fit_partitions(train.count())
-    train = M.stable_order(train.select(*cols), parts)
-    test = held_out_rows(spark, data_dir).select(*cols)
-    return train, test
+    return fit_input(training_rows(spark, data_dir), held_out_rows(spark, data_dir))
 
 
-def _fingerprint(train: DataFrame, family: str) -> str:
+def fit_input(train: DataFrame, test: DataFrame, features: Sequence[str] = P.FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The columns that fits need, the training rows in an order that repeats."""
+    cols = list(P.ROW_KEYS) + [P.TARGET] + list(features) + ["fold"]
+    return M.stable_order(train.select(*cols), M.fit_partitions(train.count())), test.select(*cols)
+
+
+def _fingerprint(train: DataFrame, family: str, features: Sequence[str]) -> str:
     """Digest of the training rows (order-free), the grid and the seed.
 
     One aggregation: the row count and the sum of 64-bit row hashes (summed
@@ -71,7 +79,7 @@ def _fingerprint(train: DataFrame, family: str) -> str:
     h = F.xxhash64(*train.columns).cast("decimal(20,0)")
     n, total = train.agg(F.count(F.lit(1)), F.sum(h)).first()
     spec = json.dumps(
-        [SEARCH_VERSION, family, FEATURES_OF[family], GRIDS[family], P.MODEL_SEED, P.TARGET], sort_keys=True
+        [SEARCH_VERSION, family, features, GRIDS[family], P.MODEL_SEED, P.TARGET], sort_keys=True
     )
     return hashlib.md5(f"{n}|{total}|{spec}".encode()).hexdigest()[:16]
 
@@ -110,12 +118,18 @@ def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
     same rows loads it instead of searching again, and any change to the
     rows or the grid searches afresh.
     """
-    train, test = _model_input(spark, data_dir)
-    path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family)}")
+    return search_rows(spark, data_dir, family, *_model_input(spark, data_dir), FEATURES_OF[family])
+
+
+def search_rows(
+    spark: SparkSession, data_dir: str, family: str, train: DataFrame, test: DataFrame, features: Sequence[str]
+) -> M.SearchResult:
+    """The same search on given rows and features, stored with the tables of ``data_dir``."""
+    path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family, features)}")
     result = _searches.get(path) or _load_search(spark, path)
     if result is None:
         result = M.tune(
-            train, family, FEATURES_OF[family], P.TARGET, GRIDS[family],
+            train, family, features, P.TARGET, GRIDS[family],
             seed=P.MODEL_SEED,
             parallelism=max(2, min(MAX_SEARCH_PARALLELISM, spark.sparkContext.defaultParallelism)),
         )
@@ -173,9 +187,7 @@ def _grid_report(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
 
 # ----------------------------------------------------------------- baseline
 
-def _baseline(spark: SparkSession, data_dir: str) -> dict:
-    train = training_rows(spark, data_dir)
-    test = held_out_rows(spark, data_dir)
+def _baseline(train: DataFrame, test: DataFrame) -> dict:
     stats = train.agg(F.avg(P.TARGET).alias("m"), F.count(F.lit(1)).alias("n")).first()
     err = F.col(P.TARGET) - F.lit(stats["m"])
     t = test.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n")).first()
@@ -212,7 +224,7 @@ BASELINE_CV_ERROR_SQL = PREP_CTES + _BASELINE_FOLDS_SQL + "SELECT fold, n_rows,
 
 def baseline_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """CV and held-out error of the constant training-mean predictor."""
-    b = _baseline(spark, data_dir)
+    b = _baseline(training_rows(spark, data_dir), held_out_rows(spark, data_dir))
     schema = StructType([f for f in _RUN_SCHEMA.fields if f.name != "settings"])
     return spark.createDataFrame(
         [("baseline", b["n_train"], b["n_test"], b["cv_rmse"], b["test_rmse"])], schema
@@ -396,10 +408,61 @@ def forest_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """CV and test error of all five families on one split and fold set."""
-    b = _baseline(spark, data_dir)
+    return _ranked(_family_rows(spark, data_dir, training_rows(spark, data_dir), held_out_rows(spark, data_dir), FEATURES_OF))
+
+
+def _family_rows(
+    spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame, features: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """One row of errors per model family, the baseline included."""
+    b = _baseline(train, test)
     rows = [("baseline", "", b["n_train"], b["n_test"], b["cv_rmse"], b["test_rmse"])]
-    rows += [_run_row(search(spark, data_dir, f)) for f in ("linear", "tree", "forest", "boosted")]
-    df = spark.createDataFrame(rows, _RUN_SCHEMA)
+    train, test = fit_input(train, test, features["tree"])
+    rows += [_run_row(search_rows(spark, data_dir, f, train, test, features[f])) for f in ("linear", "tree", "forest", "boosted")]
+    return spark.createDataFrame(rows, _RUN_SCHEMA)
+
+
+def _ranked(df: DataFrame) -> DataFrame:
     w = Window.orderBy("cv_rmse", "family")
     # Five rows: the global window is tiny.
     return df.withColumn("rank_cv", F.row_number().over(w).cast("int"))
+
+
+def _sides(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return labelled.where("split = 'train'"), labelled.where("split = 'test'")
+
+
+def section_split_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five families compared with every road section whole on one side of the split, and in one fold."""
+    rows = label_split(feature_table(spark, data_dir), keys=P.SECTION_KEYS)
+    return _ranked(_family_rows(spark, data_dir, *_sides(rows), FEATURES_OF))
+
+
+def vif_pruned_linear_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear job on the features that stepwise collinearity pruning of the training rows keeps."""
+    pruned = prune_stepwise(spark, training_rows(spark, data_dir), P.FEATURES)
+    kept = {name for name, in pruned.where("step IS NULL").select("feature").collect()}
+    features = [name for name in P.FEATURES if name in kept]
+    row = _run_row(search_rows(spark, data_dir, "linear", *_model_input(spark, data_dir), features))
+    run = spark.createDataFrame([row], _RUN_SCHEMA)
+    return run.select(
+        F.lit("linear_vif_pruned").alias("family"), F.lit(",".join(features)).alias("features"),
+        F.lit(len(features)).alias("n_features"), *run.columns[1:],
+    )
+
+
+#: the monthly counts that stand for the linear model's annual truck classes
+LINEAR_COUNTS = ("COUNT05", "COUNT06", "COUNT07", "COUNT08", "COUNT10", "COUNT13")
+
+
+def monthly_feature_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All families on the same surveys with annual truck volumes, and with the month's summed daily counts."""
+    annual = complete_rows(normalized_traffic(read_raw(spark, data_dir, "traffic_annual")), P.TRAFFIC_FEATURES)
+    train, test = _sides(label_split(monthly_feature_table(spark, data_dir).join(annual, list(P.TRAFFIC_KEYS))))
+    daily = dict.fromkeys(FEATURES_OF, P.CLIMATE_FEATURES + tuple(MONTHLY_TRUCK_CLASSES))
+    daily["linear"] = tuple(f for f in P.LINEAR_FEATURES if f not in P.TRAFFIC_FEATURES) + LINEAR_COUNTS
+    runs = [
+        _family_rows(spark, data_dir, train, test, features).select(F.lit(source).alias("traffic_source"), "*")
+        for source, features in (("annual", FEATURES_OF), ("daily", daily))
+    ]
+    return runs[0].union(runs[1])

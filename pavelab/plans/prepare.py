@@ -34,7 +34,7 @@ from pavelab.plans.sql_common import (
 )
 from pavelab.sources import RAW_SCHEMAS, load_raw_tables, read_csv_typed, read_raw, write_csv
 from pavelab.sources.storage import input_state, stored_path, write_stored
-from pavelab.sources.tables import table_path
+from pavelab.sources.tables import RawTables, load_csv_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +54,13 @@ def _app_key(spark: SparkSession, path: str) -> tuple[str, str]:
 
 def feature_rows(spark: SparkSession, data_dir: str, states=P.STUDY_STATES) -> DataFrame:
     """The complete feature rows as one lazy plan (nothing written)."""
-    raw = load_raw_tables(spark, data_dir)
-    surveys = region_surveys(raw.rutting, states)
-    return enrich_complete(surveys, raw.climate, raw.grid_section, raw.traffic_annual)
+    return complete_feature_rows(load_raw_tables(spark, data_dir), states)
+
+
+def complete_feature_rows(raw: RawTables, states=P.STUDY_STATES) -> DataFrame:
+    """Feature rows of the surveys that pass the quarantine's checks."""
+    _, usable = split_quarantine(raw.rutting)
+    return enrich_complete(region_surveys(usable, states), raw.climate, raw.grid_section, raw.traffic_annual)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> str:
@@ -89,6 +93,16 @@ def build_feature_table_with_west(spark: SparkSession, data_dir: str) -> DataFra
     return _build(spark, data_dir, P.ALL_CONTIGUOUS_STATES, FEATURE_TABLE_ALL_STATES)
 
 
+def build_feature_table_from_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The feature table from a folder of CSV exports, one headed file or folder ``<table>.csv`` per raw table.
+
+    Missing values are written ``NULL``. Columns are found by name; numbers that
+    cannot be read are null. The result is stored as ``feature_table``.
+    """
+    rows = complete_feature_rows(load_csv_tables(spark, export_dir))
+    return spark.read.parquet(write_stored(rows, spark, export_dir, FEATURE_TABLE))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table, built first unless this run wrote it from the same input files."""
     state, path = _built.get(_app_key(spark, stored_path(spark, data_dir, FEATURE_TABLE)), (None, None))
@@ -118,7 +132,8 @@ def quarantine_bad_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows that cannot be used, with the first failed check.
 
     The quarantined rows are written to ``quarantined_surveys`` and the clean
-    remainder to ``clean_surveys_raw`` for the feature table to pick up.
+    remainder to ``clean_surveys_raw``; the feature table is built from the
+    same remainder.
     """
     bad, good = split_quarantine(read_raw(spark, data_dir, "rutting"))
     path = write_stored(bad, spark, data_dir, "quarantined_surveys")

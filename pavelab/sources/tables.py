@@ -7,6 +7,7 @@ scan reads only the columns a plan uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from pavelab import presets as P
+from pavelab.sources.csv_io import read_csv_typed
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -86,10 +88,19 @@ class RawTables:
     climate: dict[str, DataFrame]
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+def _load(read: Callable[[str], DataFrame]) -> RawTables:
     return RawTables(
-        rutting=read_raw(spark, data_dir, "rutting"),
-        grid_section=read_raw(spark, data_dir, "grid_section"),
-        traffic_annual=read_raw(spark, data_dir, "traffic_annual"),
-        climate={t: read_raw(spark, data_dir, t) for t in P.CLIMATE_TABLES},
+        rutting=read("rutting"),
+        grid_section=read("grid_section"),
+        traffic_annual=read("traffic_annual"),
+        climate={t: read(t) for t in P.CLIMATE_TABLES},
     )
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    return _load(lambda name: read_raw(spark, data_dir, name))
+
+
+def load_csv_tables(spark: SparkSession, export_dir: str) -> RawTables:
+    """The same inputs from CSV exports ``<table>.csv``, whose missing values read ``NULL``."""
+    return _load(lambda name: read_csv_typed(spark, f"{export_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], "NULL"))

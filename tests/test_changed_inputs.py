@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pavelab import presets as P
 from pavelab.plans import models, prepare
 from pavelab.plans.prepare import FEATURE_TABLE_SQL
+from pavelab.plans.profile import prune_by_vif_stepwise, section_grouped_split
 from pavelab.plans.traffic import DAILY_TRAFFIC_ROLLUP_SQL
 from pavelab.sources import read_raw
 from pavelab.sources.storage import newest_version, read_stored, stored_path, write_stored
@@ -94,3 +95,33 @@ def test_errors_follow_the_held_out_rows(spark, sf001, tiny, monkeypatch):
     after = models.tree_model_run(spark, sf001).first()
     assert after.cv_rmse == before.cv_rmse
     assert after.test_rmse > before.test_rmse + 50
+
+
+def test_further_model_jobs(spark, sf001, tiny):
+    """One split by section, pruned features, and both traffic sources."""
+    by_section = models.section_split_model_comparison(spark, sf001).collect()
+    assert sorted(r.rank_cv for r in by_section) == [1, 2, 3, 4, 5]
+    assert len({(r.n_train, r.n_test) for r in by_section}) == 1
+    split = section_grouped_split(spark, sf001).groupBy("split").agg(F.sum("n_rows").alias("n")).collect()
+    assert {r.split: r.n for r in split}["train"] == by_section[0].n_train
+
+    pruned = models.vif_pruned_linear_model_run(spark, sf001).first()
+    kept = prune_by_vif_stepwise(spark, sf001).where("step IS NULL").select("feature").collect()
+    assert set(pruned.features.split(",")) == {name for name, in kept}
+    assert pruned.n_features == len(kept) and pruned.cv_rmse > 0
+
+    rows = {(r.traffic_source, r.family): r for r in models.monthly_feature_model_run(spark, sf001).collect()}
+    assert len(rows) == 10 and len({(r.n_train, r.n_test) for r in rows.values()}) == 1
+    assert rows["annual", "baseline"].cv_rmse == pytest.approx(rows["daily", "baseline"].cv_rmse)
+
+
+def test_feature_table_from_csv_exports(spark, odd, tmp_path):
+    for name in ["rutting", "grid_section", "traffic_annual", *P.CLIMATE_TABLES]:
+        table = read_raw(spark, odd, name)
+        table = table.select(*reversed(table.columns), F.lit("x").alias("NOT_NEEDED"))
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        table.write.options(header=True, nullValue="NULL", **spaces).csv(f"{tmp_path}/{name}.csv")
+    found = prepare.build_feature_table_from_csv(spark, str(tmp_path))
+    want = prepare.feature_rows(spark, odd)
+    assert found.count() > 0 and found.dtypes == want.dtypes
+    assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
