@@ -1,19 +1,20 @@
 """A Katz back-off language model over words, trained and applied as Spark jobs.
 
-The model is a bigram model with discounted counts. Words that make up less than one in
-``2 ** common_bits`` training tokens share one class in the bigram table, so the number
-of common words has a fixed bound; the word's own share of that class multiplies in:
+The model is a bigram model with discounted counts, kept for every pair of words that the
+training texts hold. Good-Turing estimates discount counts of up to ``MOST``; a pair that was
+not seen backs off to the word's own probability, with the weight that makes each context sum to one:
 
-    P(v | u) = P(class v | class u) * P(v | class v)
+    P(v | u) = kept(u, v) / total(u)  if the pair was seen, else  back_off(u) * P(v)
 
-Good-Turing estimates discount counts of up to ``MOST``; a pair that was not seen backs off to
-the class's own probability, with the weight that makes each context sum to one. Words that were
-never seen share the mass that the discounts leave in the class of rare words.
+Words that were never seen share the mass that the discounts of single words leave. A text's score
+is a sum over its words and its pairs: each word adds ``log P(v) + log back_off(v)``, and each
+seen pair adds what its own probability differs from that. So words and pairs are looked
+up apart from each other, in tables that grow with the corpus and are never held as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +28,10 @@ from pavelab.sources.storage import materialize
 
 #: counts above this are trusted as they are
 MOST = 5
-#: items of the count tables: words have this bit, pairs of classes do not
+#: items of the tables: words have this bit, pairs do not
 IS_WORD = np.uint64(1 << 63)
 END = IS_WORD  # stands for the end of a text
-RARE, END_CLASS, START = 0, 1, 2
+START = np.uint64(0)  # the context of a text's first word
 NONE = np.zeros(0)
 
 
@@ -56,37 +57,56 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-@dataclass(frozen=True)
-class CommonWords:
-    """Sorted hashes of the common words with their classes, the end of a text included."""
+def contexts(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The word before each token."""
+    before = np.concatenate([[START], words[:-1]])
+    before[offsets[:-1]] = START
+    return before
 
-    hashes: np.ndarray
-    counts: np.ndarray
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        # the end's hash is the smallest, so it comes first and gets class 1
-        return np.where(self.hashes[at] == words, at + np.where(at > 0, START, END_CLASS), RARE)
+def pair_items(context: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return ((context << np.uint64(21) | context >> np.uint64(43)) ^ words) & ~IS_WORD
 
 
-def pairs(words: np.ndarray, offsets: np.ndarray, common: CommonWords) -> np.ndarray:
-    """``context class * 2**32 + class`` of every token."""
-    own = common.classes(words)
-    context = np.concatenate([[START], own[:-1]])
-    context[offsets[:-1]] = START
-    return context << 32 | own
+def pair_item() -> Column:
+    """``pair_items`` of the columns ``context`` and ``next``."""
+    turned = F.shiftleft("context", 21).bitwiseOR(F.shiftrightunsigned("context", 43))
+    return turned.bitwiseXOR(F.col("next")).bitwiseAND(F.lit(2**63 - 1))
 
 
-def count_items(docs: DataFrame, items: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each item occurs in all texts; tasks add up their own before the shuffle."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows each other one; tasks add up their own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 24_000_000):
-                found, counts = np.unique(items(*tokens(part.column("text"))), return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], names=["item", "n"])
+                words, offsets = tokens(part.column("text"))
+                context = contexts(words, offsets)
+                _, at, n = np.unique(pair_items(context, words), return_index=True, return_counts=True)
+                yield pa.record_batch([context[at].view(np.int64), words[at].view(np.int64), n], names=["context", "next", "n"])
+
+    return docs.select("text").mapInArrow(count, "context long, next long, n long").groupBy("context", "next").agg(F.sum("n").alias("n"))
+
+
+@dataclass(frozen=True)
+class Items:
+    """Words and pairs sorted by item, with their counts and what each adds to a score."""
+
+    items: np.ndarray
+    counts: np.ndarray
+    values: np.ndarray
 
-    return docs.select("text").mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    @classmethod
+    def of(cls, items: np.ndarray, counts: np.ndarray, values: np.ndarray) -> Items:
+        order = np.argsort(items)
+        return cls(items[order], counts[order], values[order])
+
+    def find(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each item is, and whether it is there."""
+        if not len(self.items):
+            return np.zeros(len(items), int), np.zeros(len(items), bool)
+        at = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        return at, self.items[at] == items
 
 
 def counts_of_counts(table: DataFrame) -> dict[int, int]:
@@ -99,61 +119,55 @@ def discounted(factors: list[float]) -> Column:
     return F.col("n") * F.element_at(table, F.when(F.col("n") <= MOST, F.col("n") + 1).otherwise(1).cast("int"))
 
 
+def join_words(pairs: DataFrame, words: DataFrame, often: DataFrame, key: str) -> DataFrame:
+    """Join by a word that may be very frequent: those in ``often`` are sent to all tasks, the others are shuffled."""
+    often = F.broadcast(often.select(F.col("item").alias(key)))
+    words = words.withColumnRenamed("item", key)
+    near = pairs.join(F.broadcast(words.join(often, key, "left_semi")), key)
+    return near.unionByName(pairs.join(often, key, "left_anti").join(words.join(often, key, "left_anti"), key))
+
+
 class KatzModel:
     """Trained on the texts of ``docs``; a null text counts as empty.
 
-    ``words`` (item, n) and ``pairs`` (item, p) are stored tables that grow with the
-    corpus. Arrays over classes are bounded by ``2 ** common_bits`` and kept here.
+    ``table`` (item, n, value) holds every word and every pair. Items that make up at least one in
+    ``2 ** common_bits`` tokens are also kept here, so that scoring sends no very frequent
+    item to a single task; this does not change any score.
     """
 
     def __init__(self, docs: DataFrame, common_bits: int = 14):
-        docs = docs.select(F.col("text").cast("string"))
-        end = int(END.view(np.int64))
-        self.words = materialize(count_items(docs, lambda words, offsets: words))
-        self.tokens, self.types = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        often = self.words.where((F.col("n") * 2**common_bits >= self.tokens) | (F.col("item") == end))
-        found = dict(map(tuple, often.collect()))
-        hashes = np.sort(np.array(list({end: 0} | found), np.int64).view(np.uint64))
-        counts = np.array([found.get(item, 0) for item in hashes.view(np.int64).tolist()])
-        self.common = common = CommonWords(hashes, counts)
-
-        self.rare = self.words.join(F.broadcast(often.select("item")), "item", "left_anti")
-        self.word_factors = discounts(counts_of_counts(self.words))
-        rare_tokens, kept = self.rare.agg(F.sum("n"), F.sum(discounted(self.word_factors))).first()
+        counted = materialize(count_pairs(docs.select(F.col("text").cast("string"))))
+        words = materialize(counted.groupBy(F.col("next").alias("item")).agg(F.sum("n").alias("n")))
+        self.tokens, self.types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        factors = discounts(counts_of_counts(words))
+        kept = words.agg(F.sum(discounted(factors))).first()[0] or 0
         # one token is set aside for unseen words where the discounts leave nothing
-        self.rare_tokens = rare_tokens if rare_tokens and kept < rare_tokens else (rare_tokens or 0) + 1
-        self.unseen = 1 - (kept or 0) / self.rare_tokens
-
-        share = np.zeros(len(hashes) + START)
-        share[RARE], share[END_CLASS] = self.rare_tokens, max(counts[0], 1)
-        share[START + 1 :] = counts[1:]
-        self.class_p = share / share.sum()
-
-        counted = materialize(count_items(docs, lambda words, offsets: pairs(words, offsets, common)))
-        factors = discounts(counts_of_counts(counted))
-        alone = docs.sparkSession.createDataFrame(list(enumerate(self.class_p.tolist())), "next int, alone double")
-        context, following = F.shiftright("item", 32).cast("int"), F.col("item").bitwiseAND(2**32 - 1).cast("int")
-        contexts = (
-            counted.select(context.alias("context"), following.alias("next"), "n", discounted(factors).alias("kept"))
-            .join(F.broadcast(alone), "next")
-            .groupBy("context")
-            .agg(F.sum("n"), F.sum("kept"), F.sum("alone"), F.count("*"))
+        total = self.tokens if kept < self.tokens else self.tokens + 1
+        self.unseen = 1 - kept / total
+        is_common = F.col("n") * 2**common_bits >= self.tokens
+        # the first context is no word of its own, but as frequent as texts are
+        start = docs.sparkSession.range(1).select(F.lit(int(START)).cast("long").alias("item"))
+        often = materialize(words.where(is_common).select("item").union(start))
+
+        alone = words.select("item", (discounted(factors) / total).alias("alone"))
+        pairs = join_words(counted, alone, often, "next").withColumn("kept", discounted(discounts(counts_of_counts(counted))))
+        left = F.when(F.col("kept") < F.col("total"), F.col("total")).otherwise(F.col("total") + 1)
+        weights = materialize(
+            pairs.groupBy(F.col("context").alias("item"))
+            .agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"), F.sum("alone").alias("seen"))
+            .select("item", left.alias("total"), F.log10((1 - F.col("kept") / left) / (1 - F.col("seen"))).alias("back_off"))
         )
-        totals, self.back_off = np.ones(len(share)), np.ones(len(share))
-        for at, total, kept, seen, n_seen in contexts.collect():  # at most one row for each class
-            if n_seen == len(share) - 1:
-                totals[at], self.back_off[at] = kept, 0.0  # no class is left to back off to
-            else:
-                totals[at] = total if kept < total else total + 1
-                self.back_off[at] = (1 - kept / totals[at]) / (1 - seen)
-        weights = docs.sparkSession.createDataFrame(list(enumerate(totals.tolist())), "context int, total double")
-        self.pairs = materialize(
-            counted.withColumn("context", context).join(F.broadcast(weights), "context")
-            .select("item", (discounted(factors) / F.col("total")).alias("p"))
+        first = weights.where(F.col("item") == int(START)).first()
+        self.start = first.back_off if first else 0.0
+        own = F.log10("kept") - F.log10("total") - F.col("back_off") - F.log10("alone")
+        self.table = materialize(
+            join_words(pairs, weights, often, "context").select(pair_item().alias("item"), "n", own.alias("value")).union(
+                words.join(alone, "item").join(weights, "item", "left")
+                .select("item", "n", F.log10("alone") + F.coalesce("back_off", F.lit(0.0)))
+            )
         )
-        self.rare_p = self.back_off * self.class_p[RARE]
-        for item, p in self.pairs.where(following == RARE).collect():  # likewise
-            self.rare_p[item >> 32] = p
+        common = self.table.where(is_common).collect()  # at most two for each 1 / 2 ** common_bits
+        self.common = Items.of(*(np.array([r[k] for r in common], kind) for k, kind in enumerate((np.int64, np.int64, float))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row's text: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -162,33 +176,31 @@ class KatzModel:
         Rows may share ids; other columns are ignored.
         """
         blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        common, class_p, back_off, rare_p = self.common, self.class_p, self.back_off, self.rare_p
-        rare_tokens, unseen, factors = self.rare_tokens, self.unseen, np.array(self.word_factors)
+        common, start, unseen = self.common, self.start, np.log10(self.unseen)
         base_total = self.tokens + 0.1 * (self.types + 1)
 
+        def add_up(table: Items, at: np.ndarray, found: np.ndarray, items: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
+            """Score, base score and number of known words of each text, as far as ``items`` tell."""
+            word, counts, values = items < 0, np.zeros(len(items)), np.where(items < 0, unseen, 0.0)
+            counts[found], values[found] = table.counts[at[found]], table.values[at[found]]
+            base = np.where(word, np.log10((counts + 0.1) / base_total), 0)
+            return [np.bincount(text, w, texts) for w in (values, base, word & (counts > 0))]
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Score what the class arrays tell, and send the rest to the tables' blocks."""
+            """Score the common items, and send the others to the table's blocks."""
             for batch in batches:
                 for part in slices(batch, "text", 16_000_000):
                     words, offsets = tokens(part.column("text"))
-                    items = pairs(words, offsets, common)
-                    text, own, context = text_numbers(offsets), items & 0xFFFFFFFF, items >> 32
-                    rare = own == RARE
-                    counts = common.counts[np.where(rare, 0, np.maximum(own - START, 0))]
-                    known = ~rare & (counts > 0)
-                    sums = [
-                        np.bincount(text, weights, part.num_rows)
-                        for weights in (
-                            np.where(rare, np.log10(rare_p[context]), 0),
-                            np.where(rare, 0, np.log10((counts + 0.1) / base_total)),
-                            known,
-                        )
-                    ]
+                    items = np.concatenate([words, pair_items(contexts(words, offsets), words)]).view(np.int64)
+                    text = np.tile(text_numbers(offsets), 2)
+                    at, found = common.find(items)
+                    sums = add_up(common, at[found], found[found], items[found], text[found], part.num_rows)
+                    sums[0] = sums[0] + start
                     rows = part.column("row_id").to_numpy()
                     ids = part.column("doc_id")
                     named = np.array([pc.fill_null(ids, 0).to_numpy(), pc.is_valid(ids).to_numpy(zero_copy_only=False)], np.int64)
                     yield row(int(rows[0] % blocks), rows, items=named, sums=np.array([*sums, np.diff(offsets)]))
-                    items = np.where(rare, words.view(np.int64), items)
+                    items, text = items[~found], text[~found]
                     block = items % blocks
                     order = np.lexsort((text, block))
                     ends = np.searchsorted(block[order], np.arange(blocks + 1))
@@ -197,41 +209,54 @@ class KatzModel:
                         used, sizes = np.unique(text[at], return_counts=True)
                         yield row(n, rows[used], sizes, items[at])
 
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Pack the table's rows for their blocks, about a million at a time."""
+            waiting, size = [], 0
+            for batch in batches:
+                waiting.append(batch)
+                size += batch.num_rows
+                if size >= 1_000_000:
+                    yield from deal_rows(waiting)
+                    waiting, size = [], 0
+            if size:
+                yield from deal_rows(waiting)
+
+        def deal_rows(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items, counts, values = (column.to_numpy() for column in pa.Table.from_batches(waiting).columns)
+            block = items % blocks
+            order = np.argsort(block, kind="stable")
+            ends = np.searchsorted(block[order], np.arange(blocks + 1))
+            for n in np.flatnonzero(np.diff(ends)).tolist():
+                at = order[ends[n] : ends[n + 1]]
+                yield row(n, NONE, items=items[at], sums=np.array([counts[at], values[at]]))
+
         def row(block: int, rows: np.ndarray, sizes: np.ndarray = NONE, items: np.ndarray = NONE, sums: np.ndarray = NONE) -> pa.RecordBatch:
             packed = rows.astype("<i8"), sizes.astype("<i4"), items.astype("<i8"), sums.astype("<f8")
-            return pa.record_batch([[block], [None], [None], *([x.tobytes()] for x in packed)], schema=schema)
+            return pa.record_batch([[block], *([x.tobytes()] for x in packed)], schema=schema)
 
-        schema = pa.schema([("block", pa.int32()), ("item", pa.int64()), ("value", pa.float64())] + [
-            (c, pa.binary()) for c in ("rows", "sizes", "items", "sums")])
+        schema = pa.schema([("block", pa.int32())] + [(c, pa.binary()) for c in ("rows", "sizes", "items", "sums")])
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Look items up in this block of the tables; back off where a pair is missing."""
-            table, values, asked = [np.zeros(0, np.int64)], [np.zeros(0)], []
+            """Look items up in this block of the table; a pair that is not there adds nothing."""
+            entries, asked = [np.zeros((3, 0), np.int64)], []
             for batch in batches:
-                entry = batch.filter(pc.is_valid(batch.column("item")))
-                table.append(entry.column("item").to_numpy())
-                values.append(entry.column("value").to_numpy())
-                asked += batch.filter(pc.is_null(batch.column("item"))).select(["rows", "sizes", "items", "sums"]).to_pylist()
-            table, values = np.concatenate(table), np.concatenate(values)
-            order = np.argsort(table)
-            table, values = np.append(table[order], 0), np.append(values[order], 0.0)
+                for r in batch.to_pylist():
+                    rows, sizes, items, sums = (
+                        np.frombuffer(r[c], kind) for c, kind in (("rows", "<i8"), ("sizes", "<i4"), ("items", "<i8"), ("sums", "<f8")))
+                    if len(rows):
+                        asked.append((rows, sizes, items, sums))
+                    else:
+                        entries.append(np.concatenate([[items], sums.view(np.int64).reshape(2, -1)]))
+            items, counts, values = np.concatenate(entries, axis=1)
+            entries.clear()
+            table = Items.of(items, counts.view(np.float64), values.view(np.float64))
             done = []  # for each text: row, id, whether it has one, and four sums as bits
-            for r in asked:
-                rows, sizes, items, sums = (
-                    np.frombuffer(r[c], kind) for c, kind in (("rows", "<i8"), ("sizes", "<i4"), ("items", "<i8"), ("sums", "<f8")))
+            for rows, sizes, items, sums in asked:
                 if len(sums):
                     ids, results = items.reshape(2, -1), sums.reshape(4, -1)
                 else:
-                    at = np.searchsorted(table[:-1], items)
-                    value = np.where(table[at] == items, values[at], 0.0)
-                    word = items < 0
-                    count = np.where(word, value, 0)
-                    p = np.where(value > 0, value, back_off[np.where(word, 0, items >> 32)] * class_p[np.where(word, 0, items & 0xFFFFFFFF)])
-                    share = count * factors[np.where(count <= MOST, count, 0).astype(int)] / rare_tokens
-                    p = np.where(word, np.where(count > 0, share, unseen), p)
                     text = np.repeat(np.arange(len(rows)), sizes)
-                    base = np.where(word, np.log10((count + 0.1) / base_total), 0)
-                    results = [np.bincount(text, w, len(rows)) for w in (np.log10(p), base, count > 0)] + [np.zeros(len(rows))]
+                    results = [*add_up(table, *table.find(items), items, text, len(rows)), np.zeros(len(rows))]
                     ids = np.zeros((2, len(rows)), np.int64)
                 done.append(np.concatenate([[rows], ids, np.array(results, np.float64).view(np.int64)]))
             # pack the results, so that documents do not get a row for each block
@@ -263,11 +288,9 @@ class KatzModel:
         keyed = docs.select(
             F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), F.col("text").cast("string")
         )
-        asked = keyed.mapInArrow(ask, "block int, item long, value double, rows binary, sizes binary, items binary, sums binary")
-        tables = self.rare.select("item", F.col("n").cast("double").alias("value")).union(self.pairs)
-        tables = tables.withColumn("block", F.pmod("item", F.lit(blocks)).cast("int"))
+        messages = "block int, rows binary, sizes binary, items binary, sums binary"
         parts = (
-            asked.unionByName(tables, allowMissingColumns=True)
+            keyed.mapInArrow(ask, messages).union(self.table.mapInArrow(deal, messages))
             .repartition(blocks, "block")
             .mapInArrow(answer, "part int, sums binary")
             .repartition(blocks, "part").drop("part")

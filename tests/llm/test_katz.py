@@ -30,43 +30,31 @@ def words(text):
 class Plain:
     """The same model from plain dictionaries; None is the end of a text."""
 
-    def __init__(self, train, bits):
+    def __init__(self, train):
         self.n = Counter(w for t in train for w in words(t))
-        total = sum(self.n.values())
-        self.common = {w for w, n in self.n.items() if n * 2**bits >= total} | {None}
-        rare = {w: n for w, n in self.n.items() if w not in self.common}
-        self.d_word = discounts(Counter(self.n.values()))
-        self.rare, self.d_pair = sum(rare.values()), None
-        kept = sum(self.cut(self.d_word, n) for n in rare.values())
-        self.rare += kept >= self.rare
-        self.unseen = 1 - kept / self.rare
-        share = {self.kind(w): n for w, n in self.n.items() if w in self.common} | {"rare": self.rare}
-        self.alone = {k: n / sum(share.values()) for k, n in share.items()}
-        self.pairs = Counter(
-            pair for t in train for pair in zip(["start", *map(self.kind, words(t))], map(self.kind, words(t)))
-        )
-        self.d_pair = discounts(Counter(self.pairs.values()))
-
-    def kind(self, w):
-        return ("word", w) if w in self.common else "rare"
+        self.pairs = Counter(pair for t in train for pair in zip(["start", *words(t)], words(t)))
+        self.d_word, self.d_pair = (discounts(Counter(n.values())) for n in (self.n, self.pairs))
+        total, kept = sum(self.n.values()), sum(self.cut(self.d_word, n) for n in self.n.values())
+        total += kept >= total
+        self.alone = {w: self.cut(self.d_word, n) / total for w, n in self.n.items()}
+        self.unseen = 1 - kept / total
+        self.after = {}
+        for (u, v), n in self.pairs.items():
+            self.after.setdefault(u, {})[v] = n
 
     @staticmethod
     def cut(d, n):
         return n * (d[n] if n < len(d) else 1)
 
-    def class_p(self, u, v):
-        seen = {b: n for (a, b), n in self.pairs.items() if a == u}
+    def p(self, u, v):
+        seen = self.after.get(u, {})
         if not seen:
-            return self.alone[v]
+            return self.alone.get(v, self.unseen)
         total, kept = sum(seen.values()), sum(self.cut(self.d_pair, n) for n in seen.values())
-        total = kept if len(seen) == len(self.alone) else total + (kept >= total)
+        total += kept >= total
         if v in seen:
             return self.cut(self.d_pair, seen[v]) / total
-        return (1 - kept / total) * self.alone[v] / (1 - sum(self.alone[b] for b in seen))
-
-    def p(self, u, w):
-        own = 1 if w in self.common else self.cut(self.d_word, self.n[w]) / self.rare if w in self.n else self.unseen
-        return self.class_p(u, self.kind(w)) * own
+        return (1 - kept / total) * self.alone.get(v, self.unseen) / (1 - sum(self.alone[w] for w in seen))
 
 
 TRAIN = [*texts(1, 400), None, "", "A a\x1c É"]
@@ -74,9 +62,9 @@ TRAIN = [*texts(1, 400), None, "", "A a\x1c É"]
 
 @pytest.mark.parametrize(("train", "bits"), [(TRAIN, 5), (TRAIN, 9), (["a a b"] * 9, 3), ([], 9), ([None], 2)])
 def test_scores_match_a_plain_model_that_sums_to_one(spark, train, bits):
-    plain = Plain(train or [], bits) if train else None
+    plain = Plain(train) if train else None
     if plain:
-        for context in ["start", "rare", *map(plain.kind, ["w7", "w11", "a"])]:
+        for context in ["start", "never seen", "w7", "w11", "a"]:
             assert sum(plain.p(context, w) for w in [*plain.n, "never seen"]) == pytest.approx(1)
     docs = spark.createDataFrame([(t,) for t in train], "text string").repartition(3)
     model = KatzModel(docs, common_bits=bits)
@@ -85,10 +73,10 @@ def test_scores_match_a_plain_model_that_sums_to_one(spark, train, bits):
     assert len(rows) == len(own)
     for r in rows if plain else []:
         tokens = words(own[r.doc_id])
-        kinds = ["start", *map(plain.kind, tokens)]
+        before = ["start", *tokens]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (
             len(tokens), sum(w in plain.n for w in tokens), sum(plain.n.values()))
-        assert r.score == pytest.approx(sum(math.log10(plain.p(u, w)) for u, w in zip(kinds, tokens)))
+        assert r.score == pytest.approx(sum(math.log10(plain.p(u, w)) for u, w in zip(before, tokens)))
         base = sum(math.log10((plain.n[w] + 0.1) / (r.train_tokens + 0.1 * (len(plain.n) + 1))) for w in tokens)
         assert r.base_score == pytest.approx(base)
 
@@ -100,3 +88,10 @@ def test_held_out_texts_are_likelier_than_under_single_words(spark):
     assert len(rows) == 302
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert model.score(docs.limit(0)).count() == 0
+
+
+def test_pairs_of_rare_words_keep_their_counts(spark):
+    train = ["a b", "c d"] * 20 + ["x " * 2000]
+    model = KatzModel(spark.createDataFrame([(t,) for t in train], "text string"), common_bits=2)
+    found = {r.doc_id: r.score for r in model.score(spark.createDataFrame([(1, "a b"), (2, "a d")], "doc_id long, text string")).collect()}
+    assert found[1] > found[2] + 1
