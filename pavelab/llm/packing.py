@@ -74,11 +74,19 @@ class ChunkTokenizer:
             self.known[chunk] = self.words[word] + self.words[close]
 
     def learn_plain(self, words: list[str]) -> None:
-        """Encode words of Latin letters as one text; each of them ends where a token ends a word."""
+        """Encode words of Latin letters as one text; each of them ends where a token ends a word.
+
+        The tokenizer parts some words, such as those with a dotted capital I, so a group
+        with more ends than words is encoded word by word.
+        """
         ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
         ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words) or ends[-1] != 4 * len(ids):
+            for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+                self.words[word] = np.array(code.ids, "<u4").tobytes()
+            return
         data = ids.tobytes()
-        for word, start, stop in zip(words, [0, *ends], ends, strict=False):
+        for word, start, stop in zip(words, [0, *ends[:-1]], ends, strict=True):
             self.words[word] = data[start:stop]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,13 @@ def test_chunks_encode_as_whole_texts():
             assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
 
 
+def test_words_that_the_tokenizer_parts_leave_others_alone():
+    words = ["\u0130stanbul", "D\u0130YARBAKIR", *(f"{a}{b}ound" for a in "bcdfghmprsw" for b in "aeiou")]
+    want = [code.ids for code in Tokenizer.from_file(PATH).encode_batch(words, add_special_tokens=False)]
+    ids, offsets = ChunkTokenizer(PATH).encode(pa.array(words))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+
+
 @pytest.mark.parametrize("pool", [3_000, 1_000_000])
 def test_pieces_cover_documents_and_fill_sequences(spark, pool):
     own = list(documents())
