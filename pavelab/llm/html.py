@@ -125,21 +125,40 @@ def host_templates(pages: DataFrame, share: float, least_pages: int) -> DataFram
 
     Classes count from ``share`` of a host's pages on, so a template is no longer than
     ``1 / share`` average pages. A host with fewer than ``least_pages`` has none, since a
-    few pages can agree by chance.
+    few pages can agree by chance. Copies of a page count once, since they agree in their article too.
     """
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The tokens of each page; those of elements come first."""
         for batch in batches:
             for part in slices(batch, "html", 16_000_000):
-                found = [token_hashes(*read_blocks(html or "")) for html in part.column("html").to_pylist()]
-                sizes = [len(hashes) + 1 for hashes, _, _ in found]
+                distinct = part.select(["host", "page"]).to_pandas().drop_duplicates().index.to_numpy()
+                part = part.take(pa.array(distinct))
+                found = [token_hashes(*read_blocks(html)) for html in part.column("html").to_pylist()]
+                yield pa.record_batch(
+                    [part.column("host"), part.column("page"), pa.array([int(element.sum()) for _, _, element in found], pa.int64()),
+                     pa.array([hashes.astype("<i8").tobytes() for hashes, _, _ in found], pa.binary()),
+                     pa.array([counts.astype("<i4").tobytes() for _, counts, _ in found], pa.binary())],
+                    names=["host", "page", "elements", "hashes", "counts"],
+                )
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "hashes", 16_000_000):
                 # token 0 counts the host's pages
-                token, count, element = (np.concatenate([np.append(x[k], k and 1) for x in found]) for k in range(3))
+                found = [
+                    (np.append(np.frombuffer(hashes, "<i8"), 0), np.append(np.frombuffer(counts, "<i4"), 1).astype(np.int64))
+                    for hashes, counts in zip(part.column("hashes").to_pylist(), part.column("counts").to_pylist(), strict=True)
+                ]
+                sizes = [len(hashes) for hashes, _ in found]
+                token, count = (np.concatenate([x[k] for x in found]) for k in range(2))
+                element = np.concatenate([np.arange(size) < n for size, n in zip(sizes, part.column("elements").to_pylist(), strict=True)])
+                element[np.cumsum(sizes) - 1] = True
                 host, names = pd.factorize(part.column("host").to_pandas())
                 host, page = np.repeat(host, sizes), np.repeat(part.column("page").to_numpy(), sizes)
                 vector = pd.util.hash_array(count * 2**40 + page).view(np.int64)
                 order = np.lexsort((element, token, host))
-                host, token, element = host[order], token[order], element[order].astype(bool)
+                host, token, element = host[order], token[order], element[order]
                 new = (np.diff(host, prepend=-1) != 0) | (np.diff(token, prepend=~token[:1]) != 0) | (np.diff(element, prepend=~element[:1]))
                 starts = np.flatnonzero(new)
                 yield pa.record_batch(
@@ -150,7 +169,13 @@ def host_templates(pages: DataFrame, share: float, least_pages: int) -> DataFram
 
     schema = pa.schema([
         ("host", pa.string()), ("token", pa.int64()), ("element", pa.bool_()), ("pages", pa.int64()), ("vector", pa.int64())])
-    counted = pages.mapInArrow(tokens, "host string, token long, element boolean, pages long, vector long")
+    html = F.coalesce("html", F.lit(""))
+    distinct = (
+        pages.select("host", F.xxhash64(html).alias("page"), html.alias("html"))
+        .mapInArrow(read, "host string, page long, elements long, hashes binary, counts binary")
+        .dropDuplicates(["host", "page"])
+    )
+    counted = distinct.mapInArrow(tokens, "host string, token long, element boolean, pages long, vector long")
     counted = materialize(counted.groupBy("host", "token", "element").agg(
         F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
     sizes = counted.where((F.col("token") == 0) & (F.col("pages") >= least_pages)).select("host", F.col("pages").alias("all_pages"))
@@ -175,7 +200,7 @@ def extract_articles(pages: DataFrame, share: float = 0.9, least_pages: int = 10
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host")
     )
-    templates = materialize(host_templates(pages.select("host", F.monotonically_increasing_id().alias("page"), "html"), share, least_pages))
+    templates = materialize(host_templates(pages.select("host", "html"), share, least_pages))
     size = templates.agg(F.coalesce(F.sum(F.length("host") + 8 * F.size("fixed") + 32), F.lit(0))).first()[0]
     joined = pages.join(F.broadcast(templates) if size <= broadcast_bytes else templates, "host", "left")
 

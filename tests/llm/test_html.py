@@ -31,6 +31,13 @@ def test_few_pages_of_a_host_keep_what_they_share(spark):
     assert texts(spark, rows) == [(n, "Same\n\nShare this story") for n in range(3)]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copies = [(n, f"//c.example/{n}", page(0, "<p>Same"), None) for n in range(12)]
+    assert texts(spark, copies) == [(n, "Same\n\nShare this story") for n in range(12)]
+    others = [(n, f"//c.example/{n}", page(n, f"<p>Own {n}"), None) for n in range(12, 24)]
+    assert texts(spark, copies + others) == [(n, "Same" if n < 12 else f"Own {n}") for n in range(24)]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "", "", None), (3, "x", "plain < text", None), (3, "x", "plain < text", None),
             (4, "x", "<article><p>cut off <b", None), (5, "x", "<script>" + "a" * 100_000, None), (6, "x", "<p>" * 3000 + "deep", None)]
