@@ -4,7 +4,7 @@ A text becomes a unit vector of TF-IDF weights over hashed runs of one to three
 letters. Each language has several centroids, found by clustering a bounded
 sample of its texts; document frequencies come from all training texts. A text
 gets the language of the centroid with the largest cosine, and is rejected if
-it lies much farther out than the language's sampled texts.
+it lies farther out than nearly all of the language's sampled texts of its size.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pavelab.llm.words import slices
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+#: texts are short, middling or long by how many different letter runs they have
+SIZES = (128, 384)
 
 
 @cache
@@ -60,8 +62,8 @@ def text_vectors(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
     return unit(out)
 
 
-def cluster(vectors: np.ndarray, k: int, turns: int = 10, share: float = 0.05) -> tuple[np.ndarray, float]:
-    """Spherical k-means from centres that lie far apart, and the least cosine of a member to its centre.
+def cluster(vectors: np.ndarray, k: int, turns: int = 10, share: float = 0.05) -> np.ndarray:
+    """Spherical k-means from centres that lie far apart.
 
     A cluster that holds less than ``share`` of the texts, such as a few mislabelled ones, is dissolved.
     """
@@ -73,13 +75,31 @@ def cluster(vectors: np.ndarray, k: int, turns: int = 10, share: float = 0.05) -
         used = np.unique(near)
         centres = unit(np.stack([vectors[near == c].mean(axis=0) for c in used]))
     sizes = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
-    centres = centres[sizes >= min(share * len(vectors), sizes.max())]
-    return centres, float((vectors @ centres.T).max(axis=1).min())
+    return centres[sizes >= min(share * len(vectors), sizes.max())]
+
+
+def text_sizes(vectors: np.ndarray) -> np.ndarray:
+    """0 for short texts, 1 for middling and 2 for long ones."""
+    return np.digitize(np.count_nonzero(vectors, axis=1), SIZES)
+
+
+def least_cosines(vectors: np.ndarray, centres: np.ndarray, quantile: float) -> list[float]:
+    """For each size of texts, the cosine to the nearest centre that all but a share of ``quantile`` reach.
+
+    Short texts lie farther out. So where a size has no texts, longer ones stand in at
+    half their cosine, and shorter ones as they are.
+    """
+    cosines, sizes = (vectors @ centres.T).max(axis=1), text_sizes(vectors)
+    found = {size: float(np.quantile(cosines[sizes == size], quantile)) for size in np.unique(sizes).tolist()}
+    for size in range(len(SIZES) + 1):
+        if size not in found:
+            found[size] = found[size - 1] if size else found[min(found)] / 2
+    return [found[size] for size in range(len(SIZES) + 1)]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages and the least cosine that each accepts."""
+    """Centroids with their languages and the least cosine that each accepts from texts of each size."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -101,7 +121,8 @@ class LanguageModel:
             for batch in batches:
                 for part in slices(batch, "text"):
                     texts = part.column("text").to_pylist()
-                    cosines = text_vectors(texts, model.idf) @ model.centroids.T
+                    vectors = text_vectors(texts, model.idf)
+                    cosines, sizes = vectors @ model.centroids.T, text_sizes(vectors)
                     found = [any(map(str.isalpha, text or "")) and bool(model.languages) for text in texts]
                     near = cosines.argmax(axis=1) if model.languages else np.zeros(len(texts), int)
                     score = [float(np.clip(cosines[n, near[n]], 0, 1)) if ok else 0.0 for n, ok in enumerate(found)]
@@ -110,7 +131,7 @@ class LanguageModel:
                             part.column("row"),
                             pa.array([model.languages[near[n]] if ok else UNKNOWN for n, ok in enumerate(found)], pa.string()),
                             pa.array(score, pa.float64()),
-                            pa.array([not ok or score[n] < model.least[near[n]] for n, ok in enumerate(found)], pa.bool_()),
+                            pa.array([not ok or score[n] < model.least[near[n], sizes[n]] for n, ok in enumerate(found)], pa.bool_()),
                         ],
                         names=["row", *added],
                     )
@@ -120,12 +141,14 @@ class LanguageModel:
         return joined.mapInArrow(predict, schema).select(*[F.col(f"row.`{c}`") for c in docs.columns], *added)
 
 
-def train_language_model(docs: DataFrame, sample: int = 500, centroids: int = 4, slack: float = 0.5) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, sample: int = 500, centroids: int = 4, quantile: float = 0.02, slack: float = 0.7
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows that lack either are left out.
 
     About ``sample`` texts of each language, picked by hash, are clustered into
-    ``centroids``. A text is accepted down to ``slack`` times the least cosine among
-    the language's sampled texts.
+    ``centroids``. A text is accepted down to ``slack`` times the cosine that all but a share
+    of ``quantile`` of the language's sampled texts of its size reach.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         (F.col("lang") != UNKNOWN) & F.col("text").rlike(r"\p{L}")
@@ -146,18 +169,20 @@ def train_language_model(docs: DataFrame, sample: int = 500, centroids: int = 4,
     idf = np.log((1 + seen[0]) / (1 + seen[1:])).astype(np.float32) + 1
 
     def fit(texts: pd.DataFrame) -> pd.DataFrame:
-        centres, least = cluster(text_vectors(texts["text"].tolist(), idf), centroids)
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres], "least": least})
+        vectors = text_vectors(texts["text"].tolist(), idf)
+        centres = cluster(vectors, centroids)
+        least = least_cosines(vectors, centres, quantile)
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres], "least": [least] * len(centres)})
 
     sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1_000_000
     picked = docs.join(F.broadcast(sizes), "lang").where(place * F.col("n") < sample)
-    found = picked.groupBy("lang").applyInPandas(fit, "lang string, centre binary, least double").collect()
+    found = picked.groupBy("lang").applyInPandas(fit, "lang string, centre binary, least array<double>").collect()
     found.sort(key=lambda r: (r.lang, r.centre))
     return LanguageModel(
         [r.lang for r in found],
         np.array([np.frombuffer(r.centre, "<f4") for r in found], np.float32).reshape(-1, DIMENSIONS),
-        np.array([r.least * slack for r in found]),
+        np.array([r.least for r in found], float).reshape(-1, len(SIZES) + 1) * slack,
         idf,
     )
 

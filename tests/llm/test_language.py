@@ -35,6 +35,26 @@ def test_held_out_accuracy(spark, model):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_long_texts_in_unlearned_languages_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    learned = train_language_model(docs)
+    rng = random.Random(3)
+    # sentences written for this test
+    foreign = [
+        "Il governo ha annunciato ieri che le nuove misure entreranno in vigore dal prossimo mese, mentre le opposizioni chiedono "
+        "di discutere ancora la legge in parlamento. Molti cittadini sono preoccupati per i prezzi e per la mancanza di lavoro.",
+        "De regering heeft gisteren aangekondigd dat de nieuwe maatregelen volgende maand van kracht worden, terwijl de oppositie "
+        "eerst nog over de wet wil praten. Veel burgers maken zich zorgen over de prijzen en het gebrek aan werk in het zuiden.",
+        "Hallitus ilmoitti eilen, että uudet toimenpiteet tulevat voimaan ensi kuussa, kun taas oppositio haluaa keskustella laista "
+        "vielä eduskunnassa. Monet kansalaiset ovat huolissaan hintojen noususta ja työpaikkojen puutteesta maan eteläosissa.",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(200)),
+    ]
+    found = learned.identify(spark.createDataFrame([(t,) for t in foreign], "text string")).collect()
+    assert [r.rejected for r in found] == [True] * 4
+    labelled = learned.identify(docs.where("lang is not null and length(text) > 300")).collect()
+    assert np.mean([r.rejected for r in labelled]) < 0.01
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (1, None), (2, ""), (3, "123 !?"), (4, "ka"), (5, "tomi " * 50_000), (None, "Ϟϟ ѬѬ ქართ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
