@@ -54,6 +54,7 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     skipped: bool
+    labelled: bool
     article: bool
 
 
@@ -66,14 +67,16 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
     """Text blocks in page order, and how often each path of elements opens.
 
     Elements may be left open: an end tag closes all that is open inside its element.
+    Blocks are ``skipped`` for the kind of an element around them, and ``labelled`` if
+    a class or id marks other things than the article. An article inside a labelled element
+    is none of these things, unless it is labelled so itself, as comments are.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # name, name with labels, skipped, in an article
+    stack: list[tuple[str, str, bool, bool, bool]] = []  # name, name with labels, skipped, labelled, in an article
     blocks, paths, parts, at = [], Counter(), [], 0
 
     def close_block() -> None:
         if text := " ".join(unescape("".join(parts)).split()):
-            _, _, skipped, article = stack[-1] if stack else ("", "", False, False)
-            blocks.append(Block(tuple(entry[1] for entry in stack), text, skipped, article))
+            blocks.append(Block(tuple(entry[1] for entry in stack), text, *(stack[-1][2:] if stack else (False, False, False))))
         parts.clear()
 
     for found in MARKUP.finditer(html):
@@ -100,12 +103,17 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
         if stack and stack[-1][0] == "p" or stack and stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th"):
             stack.pop()
         words = labels(attributes)
-        _, _, skipped, article = stack[-1] if stack else ("", "", False, False)
+        skipped, labelled, article = stack[-1][2:] if stack else (False, False, False)
+        marked = not SKIPPED_LABELS.isdisjoint(words)
         article |= name in ARTICLE
         # an article's own header holds its title
-        skipped |= name in SKIPPED and not (name == "header" and article)
-        skipped |= name not in ("html", "body", *ARTICLE) and not SKIPPED_LABELS.isdisjoint(words)
-        stack.append((name, ".".join([name, *words]), skipped, article))
+        own_header = name == "header" and article
+        skipped |= name in SKIPPED and not own_header
+        if name in ARTICLE:
+            labelled &= marked
+        elif name not in ("html", "body") and not own_header:
+            labelled |= marked
+        stack.append((name, ".".join([name, *words]), skipped, labelled, article))
         paths[tuple(entry[1] for entry in stack)] += 1
     parts.append(html[at:])
     close_block()
@@ -191,7 +199,8 @@ def extract_articles(pages: DataFrame, share: float = 0.9, least_pages: int = 10
     """One row per page: ``page_id``, ``url`` and the article's ``text``.
 
     The article's blocks are the slots that the host's template leaves, without menus,
-    adverts and the like; where a page marks an article, only slots in it count.
+    adverts and the like; where a page marks an article, only slots in it count. If classes
+    and ids mark all slots of a page without an article element, the template alone decides.
     Blocks are joined by an empty line.
     A null or empty page gives an empty text; pages without a host in their url share a
     template. Repeated rows stay; further columns are ignored.
@@ -215,6 +224,9 @@ def extract_articles(pages: DataFrame, share: float = 0.9, least_pages: int = 10
                         names = np.array(["\n".join(("/".join(b.path), b.text)) for b in slots], object)
                         hashes = pd.util.hash_array(names, categorize=False).view(np.int64)
                         slots = [b for b, known in zip(slots, np.isin(hashes, fixed), strict=True) if not known]
+                    plain = [block for block in slots if not block.labelled]
+                    if plain or any(block.article for block in slots):
+                        slots = plain
                     if any(block.article for block in slots):
                         slots = [block for block in slots if block.article]
                     texts.append("\n\n".join(block.text for block in slots))

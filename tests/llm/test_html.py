@@ -48,4 +48,15 @@ def test_odd_pages(spark):
 def test_markup_that_marks_other_things():
     html = '<main><p>a<span class="ad-slot">buy</span> b</p><header><h2>c</h2></header><ul><li>d<li>e</ul><table><tr><td>f<td>g</table></main>h'
     blocks, _ = read_blocks(html)
-    assert [b.text for b in blocks if not b.skipped and b.article] == ["a", "b", "c", "d", "e", "f", "g"]
+    assert [b.text for b in blocks if not b.skipped and not b.labelled and b.article] == ["a", "b", "c", "d", "e", "f", "g"]
+
+
+def test_labelled_wrappers_keep_the_article(spark):
+    # made-up pages
+    body = '<div class="sidebar">more</div><article class="post"><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>'
+    comments = '<div id="comments"><article class="comment"><p>first!</p></article></div>'
+    rows = [(1, "//d.example", f'<div class="layout has-sidebar">{body}{comments}</div>', None),
+            (2, "//d.example", f'<main><div class="layout has-sidebar">{body}</div></main>', None)]
+    assert texts(spark, rows) == [(1, "Title\n\nText"), (2, "Title\n\nText")]
+    rows = [(n, "//e.example", f'<div class="has-sidebar"><p>Menu</p><p>Own {n}</p></div><p>Imprint</p>', None) for n in range(12)]
+    assert texts(spark, rows) == [(n, f"Own {n}") for n in range(12)]
