@@ -37,7 +37,9 @@ from pavelab.sources.storage import materialize
 CUT = re.compile(r"(?<=\S) ")
 PIECE_SPACE = "▁"
 #: aligned words that a task remembers
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: bytes of text in one part, which bounds what a task holds at once
+PART_BYTES = 1_500_000
 SHIFT = np.int64(32)  # a pair of ids is one number, the first tokenizer's id in front
 JOINED_AT_ONCE = 8
 
@@ -298,7 +300,7 @@ def short_texts(load: Callable[[], TokenizerPair], keep_groups: bool) -> Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = WordAligner(load())
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 yield aligner.align(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), keep_groups)
 
     return run
@@ -398,7 +400,9 @@ def long_texts(docs: DataFrame, load: Callable[[], TokenizerPair], size: int, ke
     ranges = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         cut, "doc_id long, text_hash long, copies long, n long, words string, start long, end long"
     )
-    found = materialize(ranges.repartition("doc_id", "text_hash", "n").mapInArrow(align, FRAGMENT))
+    # a fixed number of tasks: the ranges are small, but costly to tokenize
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = materialize(ranges.repartition(tasks, "doc_id", "text_hash", "n").mapInArrow(align, FRAGMENT))
     most = found.agg(F.max("n")).first()[0] or 0
     while most:
         found = found.groupBy("doc_id", "text_hash", F.floor(F.col("n") / JOINED_AT_ONCE)).applyInArrow(join, FRAGMENT)
