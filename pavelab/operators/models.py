@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from pavelab.operators.linear_search import cross_validate
+from pavelab.operators.tree_search import FlatTree, nested_tree_errors, shared_fits
+
 # Names used in reports mapped to each regressor's own parameter names.
 _PARAM_NAMES = {
     "linear": {"reg_param": "regParam", "elastic_net_param": "elasticNetParam"},
@@ -54,12 +57,10 @@ def assemble(features: Sequence[str], output: str = "features") -> VectorAssembl
 
 def regressor(family: str, target: str, seed: int = 42):
     if family == "linear":
-        # The normal-equation solver aggregates X'X once per fit (one pass
-        # over the rows) and handles the L1 part by quasi-Newton steps on
-        # that small matrix; the label scale is its population deviation.
+        # The normal-equation solver aggregates X'X once per fit (one pass over the rows) and handles
+        # the L1 part by quasi-Newton steps on that small matrix.
         return LinearRegression(
-            featuresCol="features", labelCol=target, solver="normal", standardization=False,
-            fitIntercept=True,
+            featuresCol="features", labelCol=target, solver="normal", standardization=True, fitIntercept=True, tol=1e-12, maxIter=2000,
         )
     if family == "tree":
         return DecisionTreeRegressor(featuresCol="features", labelCol=target, seed=seed)
@@ -163,32 +164,32 @@ def tune(
 ) -> SearchResult:
     """Score every setting by the mean of its fold RMSEs, refit the best.
 
-    The same fits as MLlib's ``CrossValidator`` with a fold column (fit on
-    the rows outside fold k, score on fold k), but every (fold, setting)
-    pair is in flight at once on one cached copy of the training rows:
-    a validator that runs folds one after another waits five times for its
-    slowest setting and caches a train and a validation copy per fold. The
-    first of tied settings wins. Folds without rows are skipped.
+    Each error is that of a fit on the rows outside fold k, taken on fold k. Linear settings need no fits, only
+    the moments of each fold. One tree answers all depths and least gains, and one boosted ensemble all
+    numbers of rounds. The fits that are left are in flight together on one cached copy of the training
+    rows. The first of tied settings wins. Folds without rows are skipped.
     """
     pipe = model_pipeline(family, features, target, seed)
     est = pipe.getStages()[-1]
     settings, maps = param_grid(family, est, grid)
-    evaluator = rmse_evaluator(target)
     rows = train.cache()
 
-    def score(task: tuple[int, int]) -> tuple[int, int, float]:
-        k, j = task
-        model = pipe.fit(rows.where(F.col(fold_col) != k), maps[j])
-        return k, j, float(evaluator.evaluate(model.transform(rows.where(F.col(fold_col) == k))))
+    def score(task: tuple[int, list[int]]) -> tuple[int, list[int], list[float]]:
+        k, group = task
+        model = pipe.fit(rows.where(F.col(fold_col) != k), maps[group[0]])
+        return k, group, setting_errors(family, model, rows.where(F.col(fold_col) == k), features, target, [settings[j] for j in group])
 
     try:
-        folds = [k for k, in rows.select(fold_col).distinct().sort(fold_col).collect()]
-        tasks = [(k, j) for k in folds for j in range(len(maps))]
-        fold_rmse = {k: np.zeros(len(maps)) for k in folds}
-        with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
-            for k, j, m in pool.imap_unordered(inheritable_thread_target(rows.sparkSession)(score), tasks):
-                fold_rmse[k][j] = m
-        metrics = [float(v) for v in np.mean(list(fold_rmse.values()), axis=0)]
+        if family == "linear":
+            metrics = cross_validate(rows, features, target, settings, fold_col)
+        else:
+            folds = [k for k, in rows.select(fold_col).distinct().sort(fold_col).collect()]
+            tasks = [(k, group) for group in shared_fits(family, settings) for k in folds]
+            fold_rmse = {k: np.zeros(len(maps)) for k in folds}
+            with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
+                for k, group, errors in pool.imap_unordered(inheritable_thread_target(rows.sparkSession)(score), tasks):
+                    fold_rmse[k][group] = errors
+            metrics = [float(v) for v in np.mean(list(fold_rmse.values()), axis=0)]
         best = int(np.argmin(metrics))
         model = pipe.fit(rows, maps[best])
     finally:
@@ -196,6 +197,20 @@ def tune(
     return SearchResult(family, settings, metrics, best, model)
 
 
+def setting_errors(
+    family: str, model: PipelineModel, held_out: DataFrame, features: Sequence[str], target: str, settings: Sequence[Mapping]
+) -> list[float]:
+    """Errors on ``held_out`` of all settings that one fitted model answers."""
+    fitted = regressor_stage(model)
+    if family == "tree":
+        return nested_tree_errors(FlatTree.of(fitted), held_out, features, target, settings)
+    if family == "boosted":
+        # mean squared errors after one round, two rounds and so on
+        after = fitted.evaluateEachIteration(model.stages[0].transform(held_out), "squared")
+        return [float(np.sqrt(after[s["n_rounds"] - 1])) for s in settings]
+    return [float(rmse_evaluator(target).evaluate(model.transform(held_out)))] * len(settings)
+
+
 def fit_single(train: DataFrame, family: str, features: Sequence[str], target: str, setting: Mapping, seed: int = 42) -> PipelineModel:
     pipe = model_pipeline(family, features, target, seed)
     est = pipe.getStages()[-1]

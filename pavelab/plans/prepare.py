@@ -89,8 +89,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table_with_west(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table over all 48 contiguous states (``feature_table_all_states``)."""
-    return _build(spark, data_dir, P.ALL_CONTIGUOUS_STATES, FEATURE_TABLE_ALL_STATES)
+    """The feature table over all 50 states (``feature_table_all_states``)."""
+    return _build(spark, data_dir, P.ALL_STATES, FEATURE_TABLE_ALL_STATES)
 
 
 def build_feature_table_from_csv(spark: SparkSession, export_dir: str) -> DataFrame:

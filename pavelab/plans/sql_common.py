@@ -33,7 +33,7 @@ def date_sql(col: str) -> str:
 
 
 STUDY_STATES_SQL = _quote(P.STUDY_STATES)
-ALL_STATES_SQL = _quote(P.ALL_CONTIGUOUS_STATES)
+ALL_STATES_SQL = _quote(P.ALL_STATES)
 
 _CLIMATE_SELECT = ", ".join(
     f"{t[0]}.{m}" for t, ms in P.CLIMATE_TABLES.items() for m in ms

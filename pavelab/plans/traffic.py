@@ -211,9 +211,9 @@ def daily_truck_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily trucks of classes 4 to 13 per section and year, from the
     daily counts of all extracts.
 
-    A day's count is summed over its directions and lanes first; the yearly
-    average divides by the number of counted days. Failed counters (-1) and
-    nulls are left out of the sums. Two-level aggregation: per day (which
+    A day's count is summed over its directions and lanes first; the yearly average of a class
+    is taken over the days that have a count of it. Failed counters (-1) and nulls are left out, so a day whose
+    counters all failed is no day without trucks. Two-level aggregation: per day (which
     splits a long-running station across many groups), then per year.
     """
     extracts = daily_extracts(spark, data_dir).withColumn("SHRP_ID", normalize_id("SHRP_ID"))
@@ -224,15 +224,9 @@ def daily_truck_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_year = per_day.groupBy("STATE_CODE", "SHRP_ID", "YEAR").agg(
         F.count(F.lit(1)).cast("int").alias("n_days"),
-        *[F.sum(c).alias(c) for c in counts],
-    )
-    return per_year.select(
-        "STATE_CODE",
-        "SHRP_ID",
-        "YEAR",
-        "n_days",
-        *[(F.col(f"COUNT{k:02d}") / F.col("n_days")).alias(f"TRUCKS_CLASS_{k}") for k in TRUCK_CLASSES],
+        *[F.avg(c).alias(f"TRUCKS_CLASS_{k}") for k, c in zip(TRUCK_CLASSES, counts)],
     )
+    return per_year
 
 
 DAILY_TRUCK_AVERAGE_SQL = f"""WITH u AS ({UNION_DAILY_EXTRACTS_SQL}),
@@ -242,5 +236,5 @@ per_day AS (
     {", ".join(f"sum(CASE WHEN COUNT{k:02d} >= 0 THEN COUNT{k:02d} END) AS c{k}" for k in TRUCK_CLASSES)}
   FROM n GROUP BY ALL)
 SELECT STATE_CODE, SHRP_ID, YEAR, CAST(count(*) AS INTEGER) AS n_days,
-  {", ".join(f"sum(c{k}) / count(*) AS TRUCKS_CLASS_{k}" for k in TRUCK_CLASSES)}
+  {", ".join(f"sum(c{k}) / count(c{k}) AS TRUCKS_CLASS_{k}" for k in TRUCK_CLASSES)}
 FROM per_day GROUP BY STATE_CODE, SHRP_ID, YEAR"""

@@ -69,14 +69,14 @@ SOUTHERN_STATES = (
     "Louisiana", "Maryland", "Mississippi", "North Carolina", "Oklahoma",
     "South Carolina", "Tennessee", "Texas", "Virginia", "West Virginia",
 )
-# The contiguous western states, an optional group.
+# An optional group.
 WESTERN_STATES = (
-    "Arizona", "California", "Colorado", "Idaho", "Montana", "Nevada",
+    "Alaska", "Arizona", "California", "Colorado", "Hawaii", "Idaho", "Montana", "Nevada",
     "New Mexico", "Oregon", "Utah", "Washington", "Wyoming",
 )
 
 STUDY_STATES = SOUTHERN_STATES + NORTHEAST_STATES + MIDWEST_STATES
-ALL_CONTIGUOUS_STATES = STUDY_STATES + WESTERN_STATES
+ALL_STATES = STUDY_STATES + WESTERN_STATES
 
 # Daily and monthly vehicle-class counters.
 DAILY_COUNTS = tuple(f"COUNT{k:02d}" for k in range(1, 21))

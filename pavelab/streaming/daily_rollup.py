@@ -33,6 +33,9 @@ def file_stream(spark: SparkSession, table: str, path: str, bytes_per_batch: int
 
     A batch takes all files that are there, or about ``bytes_per_batch`` of them.
     """
+    # a stream takes a plain path for a folder; a pattern that only this path matches can be either
+    folder, _, name = path.rstrip("/").rpartition("/")
+    path = f"{folder}/[{name[0]}]{name[1:]}"
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)

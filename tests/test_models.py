@@ -52,13 +52,13 @@ def test_least_squares_matches_normal_equations(spark, sf001):
 
 
 def test_ridge_matches_closed_form(spark, sf001):
-    """With alpha = 0 the objective is (1/2n)|y - b - Zw|^2 + lam/(2s)|w|^2."""
+    """With alpha = 0 the objective is (1/2n)|(y - b - Zw)/s|^2 + lam/(2s)|w/S|^2."""
     lam = 0.1
     x, y = _xy(spark, sf001, P.LINEAR_FEATURES)
     z = _standardize(x)
     n = len(y)
     s = y.std()  # population deviation of the target
-    w = np.linalg.solve(z.T @ z / n + (lam / s) * np.eye(z.shape[1]), z.T @ (y - y.mean()) / n)
+    w = np.linalg.solve(z.T @ z / n + lam * s / y.var(ddof=1) * np.eye(z.shape[1]), z.T @ (y - y.mean()) / n)
     w[~z.any(axis=0)] = 0.0
     b = y.mean()
     train, _ = models._model_input(spark, sf001)
@@ -105,6 +105,31 @@ def test_tree_models_on_a_small_grid(spark, sf001):
         assert all(min(ys) - 1e-9 <= row.prediction <= max(ys) + 1e-9 for row in scored)
 
 
+def _errors_of_single_fits(train, family, features, grid):
+    est = M.model_pipeline(family, features, P.TARGET).getStages()[-1]
+    settings, _ = M.param_grid(family, est, grid)
+    folds = sorted(k for k, in train.select("fold").distinct().collect())
+    return [
+        np.mean([
+            M.rmse(M.fit_single(train.where(f"fold != {k}"), family, features, P.TARGET, s).transform(train.where(f"fold = {k}")), P.TARGET)
+            for k in folds
+        ])
+        for s in settings
+    ]
+
+
+@pytest.mark.parametrize("family,grid", [
+    ("linear", {"reg_param": (0.0, 0.1, 0.5), "elastic_net_param": (0.0, 0.5, 1.0)}),
+    ("tree", {"max_depth": (2, 5), "min_rows_per_leaf": (2,), "min_gain": (0.0, 0.05, 0.5), "max_bins": (32,)}),
+    ("boosted", {"max_depth": (2,), "n_rounds": (3, 6), "step_size": (0.1, 0.2)}),
+])
+def test_shared_fits_have_the_errors_of_single_fits(spark, sf001, family, grid):
+    train = models._model_input(spark, sf001)[0].where("fold < 3").cache()
+    features = P.LINEAR_FEATURES if family == "linear" else P.FEATURES
+    found = M.tune(train, family, features, P.TARGET, grid, parallelism=8).cv_rmse
+    assert found == pytest.approx(_errors_of_single_fits(train, family, features, grid), rel=1e-5)
+
+
 def test_seeded_fit_repeats(spark, sf001):
     train, test = models._model_input(spark, sf001)
     setting = {"n_trees": 5, "max_depth": 3, "min_rows_per_leaf": 1, "feature_subset": "sqrt"}
@@ -120,10 +145,10 @@ def test_fit_partitions_grow_with_rows():
 
 
 def _elastic_net_cd(z, y, lam, alpha, iters=20000, tol=1e-13):
-    """Coordinate descent on (1/2n)|y - b - Zw|^2 + lam*alpha*|w|_1
-    + lam*(1 - alpha)/(2s)*|w|^2, the stated objective times s^2."""
+    """Coordinate descent on (1/2n)|(y - b - Zw)/s|^2 + (lam/s)*(alpha*|w/S|_1 + (1 - alpha)/2*|w/S|^2),
+    with s the population and S the sample deviation of the target."""
     n, p = z.shape
-    s = y.std()
+    s, big_s = y.std(), y.std(ddof=1)
     yc = y - y.mean()
     w = np.zeros(p)
     r = yc.copy()
@@ -134,7 +159,7 @@ def _elastic_net_cd(z, y, lam, alpha, iters=20000, tol=1e-13):
             if norms[j] == 0:
                 continue
             rho = z[:, j] @ (r + z[:, j] * w[j]) / n
-            new = np.sign(rho) * max(abs(rho) - lam * alpha, 0.0) / (norms[j] + lam * (1 - alpha) / s)
+            new = np.sign(rho) * max(abs(rho) - lam * alpha * s / big_s, 0.0) / (norms[j] + lam * (1 - alpha) * s / big_s**2)
             r -= z[:, j] * (new - w[j])
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new

@@ -63,3 +63,17 @@ def test_survey_enrichment_stream_equals_batch(spark, sf001, tmp_path):
     assert as_multiset(map(tuple, got)) == as_multiset(want)
     again = run_survey_enrichment(spark, str(inbox), sf001, out, ck).collect()
     assert len(again) == len(got)
+
+
+def test_streams_take_a_single_file(spark, sf001, tmp_path):
+    one = {}
+    for table in ("traffic_daily", "rutting"):
+        read_raw(spark, sf001, table).coalesce(1).write.parquet(str(tmp_path / "staging" / table))
+        part, = (tmp_path / "staging" / table).glob("*.parquet")
+        one[table] = tmp_path / f"{table}.parquet"
+        os.link(part, one[table])
+    counts = run_daily_rollup(spark, str(one["traffic_daily"]), str(tmp_path / "counts"), str(tmp_path / "ck1")).collect()
+    rows = run_survey_enrichment(spark, str(one["rutting"]), sf001, str(tmp_path / "rows"), str(tmp_path / "ck2")).collect()
+    db = duck(sf001)
+    for got, sql in ((counts, DAILY_TRAFFIC_ROLLUP_SQL), (rows, FEATURE_TABLE_SQL)):
+        assert as_multiset(map(tuple, got)) == as_multiset(db.execute(sql).fetchall())
