@@ -121,11 +121,24 @@ def search(spark: SparkSession, data_dir: str, family: str) -> M.SearchResult:
     return search_rows(spark, data_dir, family, *_model_input(spark, data_dir), FEATURES_OF[family])
 
 
+def _search_path(spark: SparkSession, data_dir: str, family: str, train: DataFrame, features: Sequence[str]) -> str:
+    return stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family, features)}")
+
+
+def saved_model(spark: SparkSession, data_dir: str, family: str) -> PipelineModel:
+    """The refitted winner of a family's search, read from where the search saved it; searched first if it was not yet."""
+    train, _ = _model_input(spark, data_dir)
+    path = _search_path(spark, data_dir, family, train, FEATURES_OF[family])
+    if _load_search(spark, path) is None:
+        search(spark, data_dir, family)
+    return PipelineModel.load(f"{path}/model")
+
+
 def search_rows(
     spark: SparkSession, data_dir: str, family: str, train: DataFrame, test: DataFrame, features: Sequence[str]
 ) -> M.SearchResult:
     """The same search on given rows and features, stored with the tables of ``data_dir``."""
-    path = stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family, features)}")
+    path = _search_path(spark, data_dir, family, train, features)
     result = _searches.get(path) or _load_search(spark, path)
     if result is None:
         result = M.tune(
