@@ -84,16 +84,17 @@ def save_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(write_stored(df, df.sparkSession, data_dir, name))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, packed: bool = False) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable checkpoint in the session's checkpoint folder; without
-    one, writes a Parquet table under the warehouse folder and reads it back.
+    one, or if ``packed``, writes a Parquet table there or under the warehouse folder and reads it back.
+    A checkpoint keeps the partitioning, a packed table takes far less disk.
     Either way the data sits in shared storage, so losing an executor does
     not lose it.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+    if not packed and (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
         return df.checkpoint(eager=True)
