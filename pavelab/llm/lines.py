@@ -41,15 +41,15 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.select("*", F.xxhash64("words").alias("class_a"), F.xxhash64(F.lit(1), "words").alias("class_b"))
 
 
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """``place`` and ``tokens``: hashes of the distinct runs of five words; a shorter line is one run."""
+def with_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+    """``place``, the columns ``keep`` and ``tokens``: hashes of the distinct runs of five words; a shorter line is one run."""
 
     def run(word: Column, at: Column) -> Column:
         return F.xxhash64(word, *(F.get("words", at + k) for k in range(1, RUN)))
 
     runs = F.slice(F.transform("words", run), 1, F.greatest(F.size("words") - RUN + 1, F.lit(1)))
     # split in a step of its own: a lambda would split again for each word
-    return lines.select("place", F.split("words", " ").alias("words")).select("place", F.array_distinct(runs).alias("tokens"))
+    return lines.select("place", *keep, F.split("words", " ").alias("words")).select("place", *keep, F.array_distinct(runs).alias("tokens"))
 
 
 def small(table: DataFrame, most: int = 500_000) -> DataFrame:
@@ -58,8 +58,11 @@ def small(table: DataFrame, most: int = 500_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most else table
 
 
-def rarest_tokens(lines: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Rows ``token``, ``place``, ``size``, ``at`` for the rarest tokens of each class; ``at`` counts from 0."""
+def rarest_tokens(lines: DataFrame, threshold: float) -> DataFrame:
+    """Rows ``token``, ``place``, ``size``, ``at`` for the rarest tokens of each class, at its first line; ``at`` counts from 0.
+
+    Each line's rarest tokens are picked before classes are formed, so whole lines are never exchanged.
+    """
     # the outer form: a plain explode would test each array first, and so build it twice
     counted = (
         with_tokens(lines).select(F.explode_outer("tokens").alias("token"))
@@ -69,15 +72,17 @@ def rarest_tokens(lines: DataFrame, classes: DataFrame, threshold: float) -> Dat
     for counter, n in counted.collect():
         counts[counter] = n
     rarity = lines.sparkSession.createDataFrame([(counts,)], "counts array<long>").scalar()
-    ordered = with_tokens(classes).withColumn("counts", rarity).select(
-        "place", F.size("tokens").alias("size"),
+    ordered = with_tokens(lines, "class_a", "class_b").withColumn("counts", rarity).select(
+        "class_a", "class_b", "place", F.size("tokens").alias("size"),
         F.sort_array(F.transform("tokens", lambda t: F.struct(
             F.get("counts", F.pmod(t, F.lit(COUNTERS)).cast("int")).alias("n"), t.alias("token")))).alias("tokens"),
     )
     prefix = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    return ordered.select(
-        "place", "size", F.posexplode_outer(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "entry")
-    ).select("entry.token", "place", "size", "at")
+    rarest = F.transform(F.slice("tokens", 1, prefix.cast("int")), lambda t: t["token"]).alias("rarest")
+    classes = ordered.select("class_a", "class_b", "place", "size", rarest).groupBy("class_a", "class_b").agg(
+        F.min(F.struct("place", "size", "rarest")).alias("line")
+    )
+    return classes.select("line.*").select("place", "size", F.posexplode_outer("rarest").alias("at", "token"))
 
 
 def may_match(a: str, b: str, threshold: float) -> Column:
@@ -93,16 +98,15 @@ def may_match(a: str, b: str, threshold: float) -> Column:
 
 def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
     """``place`` of each class, at its first line, that matches a class with an earlier first line."""
-    classes = lines.groupBy("class_a", "class_b").agg(F.min(F.struct("place", "words")).alias("line")).select("line.*")
     same = Window.partitionBy("token")
     own = F.struct("place", "size", "at")
     shared = materialize(
-        rarest_tokens(lines, classes, threshold).select("token", own.alias("own"))
+        rarest_tokens(lines, threshold).select("token", own.alias("own"))
         .withColumn("head", F.min("own").over(same)).withColumn("lines", F.count("*").over(same))
-        .where("lines > 1").drop("lines")
+        .where("lines > 1").drop("lines"), packed=True
     )
     wanted = small(shared.select("own.place").distinct())
-    sets = materialize(with_tokens(lines.join(wanted, "place", "left_semi")).dropDuplicates(["place"]))
+    sets = materialize(with_tokens(lines.join(wanted, "place", "left_semi")).dropDuplicates(["place"]), packed=True)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
@@ -143,7 +147,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     gone = gone.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     joined = docs.join(small(gone), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("_gone", n)), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    # split once, not once for each line that stays
+    kept = F.array_join(F.get(F.transform(F.array(lines), lambda own: F.transform(left, lambda n: F.get(own, n))), 0), "\n")
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
