@@ -36,9 +36,14 @@ class Moments:
         return spread
 
 
-def fold_moments(rows: DataFrame, columns: Sequence[str], fold_col: str) -> dict[int, Moments]:
-    """Moments of ``columns`` for each fold, centered on the values of one row so that large offsets cost no digits."""
-    first = rows.select(*[F.col(c).cast("double") for c in columns]).first()
+def one_row(rows: DataFrame, columns: Sequence[str]) -> tuple[float, ...] | None:
+    """Some row's values, to center sums on so that large offsets cost no digits."""
+    return rows.select(*[F.col(c).cast("double") for c in columns]).first()
+
+
+def fold_moments(rows: DataFrame, columns: Sequence[str], fold_col: str, center: Sequence[float] | None = None) -> dict[int, Moments]:
+    """Moments of ``columns`` for each fold, less ``center``, or less the values of one row."""
+    first = center or one_row(rows, columns)
     if first is None:
         return {}
     p = len(columns)

@@ -5,14 +5,15 @@ A batch is read once, when it arrives. A profile of any number of batches needs
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pavelab.operators.collinearity import covariance_matrix
+from pavelab.operators.linear_search import fold_moments, one_row
 
 #: size of the quantile sketches; ranks are off by about 0.3% of the rows, well below 1%
 SKETCH_SIZE = 1000
@@ -58,13 +59,20 @@ class BatchMoments:
 def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the summary of ``columns``, or none if there are no rows. Values must not be null or NaN."""
     x = [F.col(c).cast("double") for c in columns]
-    covariances = covariance_matrix(rows, columns).ravel().tolist()
-    summary = rows.agg(
-        F.count("*").alias("n"), F.array(*map(F.avg, x)).alias("means"), F.lit(covariances).cast("array<double>").alias("covariances"),
+    center = one_row(rows, columns)
+    if center is None:
+        return rows.sparkSession.createDataFrame([], SUMMARY)
+    moments = fold_moments(rows.withColumn("_all", F.lit(0)), columns, "_all", center)[0]
+    means, covariances = np.array(center) + moments.sums / moments.n, moments.covariances()
+
+    def constant(values: np.ndarray) -> Column:
+        return F.from_json(F.lit(json.dumps(values.ravel().tolist())), "array<double>")
+
+    return rows.agg(
+        F.count("*").alias("n"), constant(means).alias("means"), constant(covariances).alias("covariances"),
         F.array(*map(F.min, x)).alias("lows"), F.array(*map(F.max, x)).alias("highs"),
         F.array(*[F.kll_sketch_agg_double(v, F.lit(SKETCH_SIZE)) for v in x]).alias("sketches"),
     )
-    return summary.where("n > 0")
 
 
 def merged_moments(summaries: Iterable, p: int) -> BatchMoments:
