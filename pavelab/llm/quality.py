@@ -17,7 +17,7 @@ SPACE = r"\x20\x09-\x0D"
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 5
 #: ratio: the spread that any group is granted, so that uniform groups accept small differences
-RATIOS = {"word_length": 1.0, "symbol_share": 0.1, "repeat_share": 0.1, "dup_line_share": 0.15}
+RATIOS = {"word_length": 1.0, "symbol_share": 0.1, "repeat_share": 0.05, "dup_line_share": 0.15}
 #: ratios that can also be too small
 TWO_SIDED = ("word_length",)
 
@@ -84,10 +84,11 @@ def adaptive_limits(measured: DataFrame, least_texts: int, fences: float) -> Dat
     """For each ``lang`` and ``source``, a lower and an upper limit of each ratio.
 
     Limits lie ``fences`` times the spread between the quartiles outside them. A group
-    of fewer than ``least_texts`` texts takes its language's sketches, or those of all texts.
+    of fewer than ``least_texts`` texts with words takes its language's sketches, or those of all texts. Where no text
+    has words, there are no limits.
     """
     groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS)
+        F.count_if(F.col("n_words") > 0).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS)
     )
     groups = materialize(groups)
 
@@ -105,7 +106,8 @@ def adaptive_limits(measured: DataFrame, least_texts: int, fences: float) -> Dat
             .when(F.col("n_lang") >= least_texts, F.col(f"{r}_lang"))
             .otherwise(F.col(f"{r}_all"))
         )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        # an empty sketch has no quantiles
+        low, high = (F.when(F.col("n_all") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
         reach = fences * F.greatest(high - low, F.lit(spread))
         limits[f"{r}_max"] = high + reach
         if r in TWO_SIDED:

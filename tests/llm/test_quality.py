@@ -44,3 +44,27 @@ def test_limits_follow_the_group(spark):
     assert judged.count() == len(rows)
     assert {r.doc_id for r in judged.where(~F.col("within_limits")).collect()} == {900, 901}
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_each_limit_can_reject_alone(spark):
+    rng = random.Random(4)
+
+    def words(n: int, size: int = 6) -> list[str]:
+        return ["".join(rng.choice("abcdefghijklmnop") for _ in range(size)) for _ in range(n)]
+
+    run = words(5)
+    odd = {
+        900: " ".join(words(60, 12)), 901: " ".join(words(60, 1)), 902: " ".join(w + "#" * (n % 2) for n, w in enumerate(words(60, 5))),
+        903: " ".join(run + words(50) + run), 904: "\n".join(line for _ in range(30) for line in ("same", " ".join(words(6)))),
+    }
+    rows = [(n, " ".join(words(60)), "en", "news") for n in range(150)] + [(n, t, "en", "news") for n, t in odd.items()]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).cache()
+    assert {r.doc_id for r in judged.where(~F.col("within_limits")).collect()} == set(odd)
+
+
+def test_groups_without_words(spark):
+    empty = [(n, ["", None, " \n"][n % 3], "en", "blank") for n in range(120)]
+    texts = [(n, f"some words of text {n}", "en", "news") for n in range(200, 205)]
+    for rows in (empty, empty + texts):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        assert judge_quality(docs).where("within_limits").count() == len(rows)
