@@ -66,7 +66,7 @@ def truck_totals(traffic: DataFrame, pavements: DataFrame) -> DataFrame:
 
 
 def interval_exposure(rutting: DataFrame, climate: dict[str, DataFrame], grid: DataFrame, traffic: DataFrame) -> DataFrame:
-    """One row per two successive survey dates of a pavement: change in depth, weather and trucks in between.
+    """One row per two successive survey dates of a pavement: both depths, weather and trucks in between.
 
     Weather and trucks are added up along time once. What lies between two dates is the difference of the totals at
     both, so the work does not grow with the length of the intervals. Repeated input rows change nothing.
@@ -95,18 +95,22 @@ def interval_exposure(rutting: DataFrame, climate: dict[str, DataFrame], grid: D
 
     return pairs.select(
         *PAVEMENT_KEYS, F.col("now.SURVEY_DATE").alias("from_date"), F.col("next.SURVEY_DATE").alias("to_date"),
-        between("depth").alias("depth_change"), between("months_known").cast("int").alias("months_known"),
+        F.col("now.depth").alias("from_depth"), F.col("next.depth").alias("to_depth"), between("depth").alias("depth_change"), between("months_known").cast("int").alias("months_known"),
         known("precipitation", "months_known"), known("freeze_thaw", "months_known"),
         between("days_known").cast("int").alias("days_known"), known("trucks", "days_known"),
     )
 
 
-def survey_interval_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each pavement's ruts deepened from survey to survey, and the rain, frost and trucks in between."""
+def read_interval_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     climate = {t: read_raw(spark, data_dir, t) for t in ("precipitation", "temperature")}
     return interval_exposure(read_raw(spark, data_dir, "rutting"), climate, read_raw(spark, data_dir, "grid_section"), read_raw(spark, data_dir, "traffic_annual"))
 
 
+def survey_interval_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each pavement's ruts deepened from survey to survey, and the rain, frost and trucks in between."""
+    return read_interval_exposure(spark, data_dir).drop("from_depth", "to_depth")
+
+
 _TEN_CLASSES = " + ".join(P.TRAFFIC_FEATURES)
 SURVEY_INTERVAL_EXPOSURE_SQL = f"""WITH s AS (
   SELECT STATE_CODE, {norm_sql('SHRP_ID')} AS SHRP_ID, CONSTRUCTION_NO, {date_sql('SURVEY_DATE')} AS d, {P.TARGET} AS y FROM rutting),

@@ -125,13 +125,18 @@ def _search_path(spark: SparkSession, data_dir: str, family: str, train: DataFra
     return stored_path(spark, data_dir, f"model_search/{family}-{_fingerprint(train, family, features)}")
 
 
-def saved_model(spark: SparkSession, data_dir: str, family: str) -> PipelineModel:
-    """The refitted winner of a family's search, read from where the search saved it; searched first if it was not yet."""
+def saved_model_path(spark: SparkSession, data_dir: str, family: str) -> str:
+    """Where a family's search saved its refitted winner; searched first if it was not yet."""
     train, _ = _model_input(spark, data_dir)
     path = _search_path(spark, data_dir, family, train, FEATURES_OF[family])
     if _load_search(spark, path) is None:
         search(spark, data_dir, family)
-    return PipelineModel.load(f"{path}/model")
+    return f"{path}/model"
+
+
+def saved_model(spark: SparkSession, data_dir: str, family: str) -> PipelineModel:
+    """The refitted winner of a family's search, as it was saved."""
+    return PipelineModel.load(saved_model_path(spark, data_dir, family))
 
 
 def search_rows(

@@ -1,4 +1,4 @@
-"""Use the tuned forest: predict unsurveyed months, and show what each feature does."""
+"""Use the tuned forest: predict unsurveyed months, and show what each feature does, overall and in each survey."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavelab import presets as P
+from pavelab.operators.attribution import Forest, attribute
 from pavelab.operators.integrate import complete_rows, normalized_bridge, normalized_traffic
 from pavelab.operators.profile import rank_index, unpivot, values_at_ranks
-from pavelab.plans.models import saved_model
+from pavelab.plans.models import saved_model, saved_model_path
 from pavelab.plans.prepare import feature_table
 from pavelab.plans.profile import training_rows
 from pavelab.sources import RawTables, load_raw_tables
@@ -74,3 +75,21 @@ def effect_curves(model: PipelineModel, rows: DataFrame, features: tuple[str, ..
 def feature_effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's predicted rut depth moves as each weather or traffic feature rises, all else unchanged."""
     return effect_curves(saved_model(spark, data_dir, "forest"), training_rows(spark, data_dir))
+
+
+def attribution(spark: SparkSession, model_path: str, rows: DataFrame, train: DataFrame) -> DataFrame:
+    """For each of ``rows``: the mean prediction over ``train``, and what the row's own weather and traffic add to it."""
+    model = PipelineModel.load(model_path)
+
+    def predicted(df: DataFrame) -> DataFrame:
+        doubles = df.select(*P.ROW_KEYS, *[F.col(f).cast("double").alias(f) for f in P.FEATURES])
+        return model.transform(doubles).drop("features")
+
+    parts = attribute(Forest.load(spark, model_path), predicted(rows), predicted(train), P.CLIMATE_FEATURES, P.TRAFFIC_FEATURES)
+    return parts.select(*P.ROW_KEYS, "prediction", "base", F.col("first").alias("weather"), F.col("second").alias("traffic"))
+
+
+def weather_traffic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each survey's predicted rut depth comes from its weather, and how much from its trucks."""
+    path = saved_model_path(spark, data_dir, "forest")
+    return attribution(spark, path, feature_table(spark, data_dir), training_rows(spark, data_dir))

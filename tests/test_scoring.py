@@ -12,7 +12,7 @@ from pavelab.operators import models as M
 from pavelab.plans import models
 from pavelab.plans.prepare import feature_table
 from pavelab.plans.profile import held_out_rows, training_rows
-from pavelab.plans.scoring import effect_curves, known_section_months, predict_months
+from pavelab.plans.scoring import attribution, effect_curves, known_section_months, predict_months
 from pavelab.sources import load_raw_tables
 
 SETTING = {"n_trees": 5, "max_depth": 4, "min_rows_per_leaf": 1, "feature_subset": "onethird"}
@@ -63,3 +63,36 @@ def test_a_saved_model_is_loaded_and_not_fitted_again(spark, sf001, monkeypatch)
     again = models.saved_model(spark, sf001, "forest")
     test = held_out_rows(spark, sf001)
     assert again.transform(test).select("prediction").collect() == first.transform(test).select("prediction").collect()
+
+
+def test_attribution_equals_the_mean_over_all_pairs(spark, sf001, forest, tmp_path):
+    path = str(tmp_path / "forest")
+    forest.save(path)
+    rows, train = feature_table(spark, sf001), training_rows(spark, sf001)
+    found = {tuple(r[:5]): r for r in attribution(spark, path, rows, train).collect()}
+    assert len(found) == rows.select(*P.ROW_KEYS).distinct().count()
+
+    few = rows.dropDuplicates(list(P.ROW_KEYS)).orderBy(*P.ROW_KEYS).limit(12)
+    # every pair of a few rows with all training rows, once for each group of features
+    others = train.select(*[F.col(f).alias(f"other_{f}") for f in P.FEATURES])
+    means = []
+    for own in (P.CLIMATE_FEATURES, P.TRAFFIC_FEATURES):
+        pairs = few.crossJoin(others).select(*P.ROW_KEYS, *[F.col(f if f in own else f"other_{f}").alias(f) for f in P.FEATURES])
+        means.append({tuple(r[:5]): r.m for r in forest.transform(pairs).groupBy(*P.ROW_KEYS).agg(F.avg("prediction").alias("m")).collect()})
+    base = forest.transform(train).agg(F.avg("prediction")).first()[0]
+    for r in forest.transform(few).collect():
+        key = tuple(r[c] for c in P.ROW_KEYS)
+        a, b = (m[key] for m in means)
+        want = (r.prediction, base, ((a - base) + (r.prediction - b)) / 2, ((b - base) + (r.prediction - a)) / 2)
+        assert tuple(found[key][5:]) == pytest.approx(want, abs=1e-9)
+    assert attribution(spark, path, rows, train.limit(0)).count() == 0
+
+
+def test_a_group_that_no_tree_asks_adds_nothing(spark, sf001, tmp_path):
+    train = training_rows(spark, sf001)
+    same_trucks = train.select(*[F.lit(1.0).alias(c) if c in P.TRAFFIC_FEATURES else F.col(c) for c in [*P.ROW_KEYS, P.TARGET, *P.FEATURES]])
+    path = str(tmp_path / "forest")
+    M.fit_single(same_trucks, "forest", P.FEATURES, P.TARGET, SETTING).save(path)
+    found = attribution(spark, path, train, train)
+    assert found.where("traffic != 0 or abs(base + weather - prediction) > 1e-9").count() == 0
+    assert found.where("weather != 0").count() > 0
