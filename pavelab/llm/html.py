@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -40,27 +41,46 @@ INLINE = set(
 )
 VOID = {"br", "hr", "base", "area", "col", "embed", "param", "frame"}
 SKIPPED = set("nav header footer aside form button dialog menu head fieldset".split())
-#: words of classes and ids that mark other things than the article
-SKIPPED_LABELS = set(
-    "ad ads adv advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
-    "alert popup modal newsletter subscribe subscription signup login sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs pagination pager footer header masthead toolbar widget share sharing social related recommended comment "
-    "comments reply replies disqus respond copyright disclaimer".split()
+#: words of classes and ids that mark other things than the article, wherever they are
+SURE_LABELS = set(
+    "ad ads adv advert advertisement advertising sponsor sponsored promo cookie cookies consent gdpr newsletter signup comment comments disqus".split()
 )
+#: further ones, which can also name what an article is about
+LABELS = SURE_LABELS | set(
+    "promotion banner notice alert popup modal subscribe subscription login sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+    "pagination pager footer header masthead toolbar widget share sharing social related recommended reply replies respond copyright disclaimer".split()
+)
+#: words that go with them and name no subject
+PLAIN_LABELS = set("posts links articles stories items list box bar block section container wrapper buttons icons area content inner".split())
 ARTICLE = {"article", "main"}
+#: with their levels
+HEADINGS = {"h1": 1, "h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    path: str
     text: str
+    heading: int
     skipped: bool
     labelled: bool
     article: bool
 
 
-def labels(attributes: str) -> list[str]:
+def labels(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role."""
     values = ["".join(found) for found in LABEL.findall(attributes)]
-    return [word.lower() for value in values for word in LABEL_WORD.findall(value)]
+    return [[word.lower() for word in LABEL_WORD.findall(label)] for value in values for label in value.split()]
+
+
+def marks_other_things(found: list[list[str]], article: bool) -> bool:
+    """Whether labels mark an element as no part of the article.
+
+    Inside an article an unsure word must not stand beside a subject: ``related-posts`` marks other things, ``related-work`` a section.
+    """
+    return any(
+        not SURE_LABELS.isdisjoint(words) or not LABELS.isdisjoint(words) and (not article or LABELS.union(PLAIN_LABELS).issuperset(words))
+        for words in found
+    )
 
 
 def read_blocks(html: str) -> tuple[list[Block], Counter]:
@@ -69,16 +89,23 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
     Elements may be left open: an end tag closes all that is open inside its element.
     Blocks are ``skipped`` for the kind of an element around them, and ``labelled`` if
     a class or id marks other things than the article. An article inside a labelled element
-    is none of these things, unless it is labelled so itself, as comments are.
+    is none of these things, unless it is labelled so itself, as comments are. A path is
+    a digest of the names on it, so deep pages take no more memory than flat ones.
     """
-    stack: list[tuple[str, str, bool, bool, bool]] = []  # name, name with labels, skipped, labelled, in an article
-    blocks, paths, parts, at = [], Counter(), [], 0
+    stack: list[tuple[str, str, bool, bool, bool]] = []  # name, path, skipped, labelled, in an article
+    blocks, paths, parts, at, is_open = [], Counter(), [], 0, Counter()
 
     def close_block() -> None:
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append(Block(tuple(entry[1] for entry in stack), text, *(stack[-1][2:] if stack else (False, False, False))))
+            name, path, *rest = stack[-1] if stack else ("", "", False, False, False)
+            blocks.append(Block(path, text, HEADINGS.get(name, 0), *rest))
         parts.clear()
 
+    def close_element() -> str:
+        name = stack.pop()[0]
+        is_open[name] -= 1
+        return name
+
     for found in MARKUP.finditer(html):
         parts.append(html[at : found.start()])
         at = found.end()
@@ -86,8 +113,8 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
         if not name:
             continue
         if name in INLINE:
-            marked = not closing and not SKIPPED_LABELS.isdisjoint(labels(attributes))
-            if not marked and not (closing and any(entry[0] == name for entry in stack)):
+            marked = not closing and marks_other_things(labels(attributes), bool(stack) and stack[-1][4])
+            if not marked and not (closing and is_open[name]):
                 continue  # does not part a block
         if name in VOID:
             if name == "br":
@@ -97,14 +124,14 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
             continue
         close_block()
         if closing:
-            if name in (open_names := [entry[0] for entry in stack]):
-                del stack[len(open_names) - 1 - open_names[::-1].index(name) :]
+            while is_open[name] and close_element() != name:
+                pass
             continue
         if stack and stack[-1][0] == "p" or stack and stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th"):
-            stack.pop()
+            close_element()
         words = labels(attributes)
-        skipped, labelled, article = stack[-1][2:] if stack else (False, False, False)
-        marked = not SKIPPED_LABELS.isdisjoint(words)
+        _, path, skipped, labelled, article = stack[-1] if stack else ("", "", False, False, False)
+        marked = marks_other_things(words, article)
         article |= name in ARTICLE
         # an article's own header holds its title
         own_header = name == "header" and article
@@ -113,19 +140,40 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
             labelled &= marked
         elif name not in ("html", "body") and not own_header:
             labelled |= marked
-        stack.append((name, ".".join([name, *words]), skipped, labelled, article))
-        paths[tuple(entry[1] for entry in stack)] += 1
+        step = ".".join([name, *(word for label in words for word in label)])
+        path = blake2b(f"{path}/{step}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+        stack.append((name, path, skipped, labelled, article))
+        is_open[name] += 1
+        paths[path] += 1
     parts.append(html[at:])
     close_block()
     return blocks, paths
 
 
+def without_template(slots: list[Block], fixed: list[int]) -> list[Block]:
+    """The blocks that are no part of the template. An article's headings stay if their section has text of its own."""
+    known = np.isin(text_hashes([(b.path, b.text) for b in slots]), fixed)
+    # from the end: for each level of headings, whether its section so far has own text
+    kept, own = [], [False] * 7
+    for block, is_known in zip(reversed(slots), reversed(known.tolist()), strict=True):
+        keep = not is_known or bool(block.heading) and block.article and own[block.heading]
+        if keep:
+            kept.append(block)
+            own = [True] * 7 if not block.heading else [True] * block.heading + own[block.heading :]
+        if block.heading:
+            own[block.heading :] = [False] * (7 - block.heading)
+    return kept[::-1]
+
+
+def text_hashes(texts: Iterable[tuple[str, str]]) -> np.ndarray:
+    return pd.util.hash_array(np.array(["\n".join(key) for key in texts], object), categorize=False).view(np.int64)
+
+
 def token_hashes(blocks: list[Block], paths: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, count and kind (whether an element) of each token of a page."""
-    texts = Counter(("/".join(block.path), block.text) for block in blocks)
-    names = ["/".join(path) for path in paths] + ["\n".join(key) for key in texts]
-    hashes = pd.util.hash_array(np.array(names, object), categorize=False).view(np.int64)
-    return hashes, np.array([*paths.values(), *texts.values()], np.int64), np.arange(len(names)) < len(paths)
+    texts = Counter((block.path, block.text) for block in blocks)
+    hashes = np.concatenate([np.array([int(path, 16) for path in paths], np.uint64).view(np.int64), text_hashes(texts)])
+    return hashes, np.array([*paths.values(), *texts.values()], np.int64), np.arange(len(hashes)) < len(paths)
 
 
 def host_templates(pages: DataFrame, share: float, least_pages: int) -> DataFrame:
@@ -221,9 +269,7 @@ def extract_articles(pages: DataFrame, share: float = 0.9, least_pages: int = 10
                     blocks, _ = read_blocks(html or "")
                     slots = [block for block in blocks if not block.skipped]
                     if fixed and slots:
-                        names = np.array(["\n".join(("/".join(b.path), b.text)) for b in slots], object)
-                        hashes = pd.util.hash_array(names, categorize=False).view(np.int64)
-                        slots = [b for b, known in zip(slots, np.isin(hashes, fixed), strict=True) if not known]
+                        slots = without_template(slots, fixed)
                     plain = [block for block in slots if not block.labelled]
                     if plain or any(block.article for block in slots):
                         slots = plain

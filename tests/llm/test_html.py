@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from pavelab.llm.html import extract_articles, read_blocks
 
 
@@ -60,3 +62,31 @@ def test_labelled_wrappers_keep_the_article(spark):
     assert texts(spark, rows) == [(1, "Title\n\nText"), (2, "Title\n\nText")]
     rows = [(n, "//e.example", f'<div class="has-sidebar"><p>Menu</p><p>Own {n}</p></div><p>Imprint</p>', None) for n in range(12)]
     assert texts(spark, rows) == [(n, f"Own {n}") for n in range(12)]
+
+
+def test_headings_that_all_articles_share(spark):
+    # made-up recipes
+    def recipe(n: int) -> str:
+        body = f"<h1>Dish {n}</h1><h2>Ingredients</h2><p>For all</p><ul><li>Flour {n}<li>Salt {n}</ul><p>Tap to print</p><h2>Steps</h2><h3>First</h3><p>Stir {n}</p><h2>More to read</h2><p>Soups</p><h2>Notes {n}</h2>"
+        return f"<h2>All recipes</h2><article>{body}</article>"
+
+    rows = [(n, f"//f.example/{n}", recipe(n), None) for n in range(12)]
+    assert texts(spark, rows) == [(n, f"Dish {n}\n\nIngredients\n\nFlour {n}\n\nSalt {n}\n\nSteps\n\nFirst\n\nStir {n}\n\nNotes {n}") for n in range(12)]
+
+
+def test_labels_inside_an_article_that_name_its_subject():
+    html = (
+        '<article><section class="related-work"><p>a</p></section><div id="menu_of_the_day">b</div><div class="related-posts">c</div>'
+        '<div class="share">d</div><div class="ad-slot">e</div></article><div class="menu-of-the-day">f</div>'
+    )
+    assert [b.text for b in read_blocks(html)[0] if not b.labelled] == ["a", "b"]
+
+
+def test_deep_pages_take_no_more_memory_than_flat_ones():
+    deep = "<div>" * 50_000 + "deep" + "</div>" * 50_000 + "<p>after"
+    tracemalloc.start()
+    blocks, paths = read_blocks(deep)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [b.text for b in blocks] == ["deep", "after"] and len(paths) == 50_001
+    assert most < 60_000_000
