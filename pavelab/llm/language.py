@@ -83,13 +83,22 @@ def text_sizes(vectors: np.ndarray) -> np.ndarray:
     return np.digitize(np.count_nonzero(vectors, axis=1), SIZES)
 
 
-def least_cosines(vectors: np.ndarray, centres: np.ndarray, quantile: float) -> list[float]:
-    """For each size of texts, the cosine to the nearest centre that all but a share of ``quantile`` reach.
+def unseen_cosines(vectors: np.ndarray, k: int, parts: int = 4) -> np.ndarray:
+    """Each text's cosine to the nearest of the centres that all texts but its own part give. A few texts meet their own centres."""
+    cosines, part = np.empty(len(vectors)), np.arange(len(vectors)) % parts
+    if len(vectors) < 2 * parts:
+        return (vectors @ cluster(vectors, k).T).max(axis=1)
+    for n in range(parts):
+        cosines[part == n] = (vectors[part == n] @ cluster(vectors[part != n], k).T).max(axis=1)
+    return cosines
+
+
+def least_cosines(cosines: np.ndarray, sizes: np.ndarray, quantile: float) -> list[float]:
+    """For each size of texts, the cosine that all but a share of ``quantile`` reach.
 
     Short texts lie farther out. So where a size has no texts, longer ones stand in at
     half their cosine, and shorter ones as they are.
     """
-    cosines, sizes = (vectors @ centres.T).max(axis=1), text_sizes(vectors)
     found = {size: float(np.quantile(cosines[sizes == size], quantile)) for size in np.unique(sizes).tolist()}
     for size in range(len(SIZES) + 1):
         if size not in found:
@@ -146,9 +155,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows that lack either are left out.
 
-    About ``sample`` texts of each language, picked by hash, are clustered into
-    ``centroids``. A text is accepted down to ``slack`` times the cosine that all but a share
-    of ``quantile`` of the language's sampled texts of its size reach.
+    About ``sample`` different texts of each language, picked by hash, are clustered into
+    ``centroids``; copies of a text count once. A text is accepted down to ``slack`` times the cosine that all but a share
+    of ``quantile`` of the language's sampled texts of its size reach, each measured without its own part of the sample.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         (F.col("lang") != UNKNOWN) & F.col("text").rlike(r"\p{L}")
@@ -169,14 +178,14 @@ def train_language_model(
     idf = np.log((1 + seen[0]) / (1 + seen[1:])).astype(np.float32) + 1
 
     def fit(texts: pd.DataFrame) -> pd.DataFrame:
-        vectors = text_vectors(texts["text"].tolist(), idf)
+        vectors = text_vectors(sorted(texts["text"]), idf)
         centres = cluster(vectors, centroids)
-        least = least_cosines(vectors, centres, quantile)
+        least = least_cosines(unseen_cosines(vectors, centroids), text_sizes(vectors), quantile)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres], "least": [least] * len(centres)})
 
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1_000_000
-    picked = docs.join(F.broadcast(sizes), "lang").where(place * F.col("n") < sample)
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    place = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**40)) / 2**40
+    picked = docs.join(F.broadcast(sizes), "lang").where(place * F.col("n") < sample).dropDuplicates()
     found = picked.groupBy("lang").applyInPandas(fit, "lang string, centre binary, least array<double>").collect()
     found.sort(key=lambda r: (r.lang, r.centre))
     return LanguageModel(

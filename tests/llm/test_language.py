@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 
-from pavelab.llm.language import gram_counts, train_language_model
+from pavelab.llm.language import SIZES, gram_counts, train_language_model
 
 # invented syllables for four invented languages
 SYLLABLES = {"aa": "ka to mi re su", "bb": "schu ün grö ert ich", "cc": "que ñar ón los ezt", "dd": "дом ить ка про ая"}
@@ -35,6 +36,29 @@ def test_held_out_accuracy(spark, model):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_equals_a_plain_search_for_the_nearest_centroid(spark, model):
+    rng = random.Random(5)
+    own = [text(rng, lang) for lang in [*SYLLABLES] * 5]
+    found = {r.n: r for r in model.identify(spark.createDataFrame([*enumerate(own)], "n int, text string")).collect()}
+    for n, one in enumerate(own):
+        weights = [math.log(1 + count) * idf for count, idf in zip(gram_counts(one).tolist(), model.idf.tolist())]
+        length = math.sqrt(sum(w * w for w in weights))
+        cosines = [sum(w * c for w, c in zip(weights, centre)) / length for centre in model.centroids.tolist()]
+        best = max(range(len(cosines)), key=cosines.__getitem__)
+        size = sum(sum(w > 0 for w in weights) >= least for least in SIZES)
+        assert (found[n].lang_pred, found[n].rejected) == (model.languages[best], cosines[best] < model.least[best, size])
+        assert found[n].score == pytest.approx(cosines[best], abs=1e-5)
+
+
+def test_languages_of_mostly_copies_are_learned(spark):
+    rng = random.Random(6)
+    rows = [(text(rng, lang) + " " + text(rng, lang), lang) for lang in SYLLABLES]
+    copies = spark.createDataFrame(rows, "text string, lang string").crossJoin(spark.range(3000)).drop("id")
+    learned = train_language_model(copies, sample=50)
+    assert sorted({*learned.languages}) == [*SYLLABLES]
+    assert [(r.lang_pred, r.rejected) for r in learned.identify(copies.distinct()).orderBy("lang").collect()] == [(lang, False) for lang in SYLLABLES]
+
+
 def test_long_texts_in_unlearned_languages_are_rejected(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     learned = train_language_model(docs)
