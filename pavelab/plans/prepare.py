@@ -219,7 +219,7 @@ def _fanout_counts(spark: SparkSession, data_dir: str, states=P.STUDY_STATES) ->
 def _stages(df: DataFrame, names) -> DataFrame:
     return df.select(
         F.inline(
-            F.array(*[F.struct(F.lit(k).alias("stage"), F.col(k).cast("bigint").alias("n_rows")) for k in names])
+            F.array(*[F.struct(F.lit(k).alias("stage"), F.coalesce(F.col(k).cast("bigint"), F.lit(0)).alias("n_rows")) for k in names])
         )
     )
 

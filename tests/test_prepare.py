@@ -145,3 +145,17 @@ def test_csv_reader_declared_versus_inferred(spark, tmp_path):
     assert sorted(r[0] or "" for r in declared.collect()) == ["", "0101", "1E01"]
     inferred = read_csv(spark, path)
     assert inferred.schema["SHRP_ID"].dataType != StringType()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_build_logs_the_counts_of_the_report(spark, scale, caplog):
+    folder = data_dir(scale)
+    with caplog.at_level("INFO", logger="pavelab.plans.prepare"):
+        prepare.build_feature_table(spark, folder)
+    logged = dict(record.args for record in caplog.records)
+    assert logged == dict(map(tuple, prepare.preparation_report(spark, folder).collect()))
+
+
+def test_counts_without_a_survey_in_the_region_are_zero(spark):
+    counts = dict(map(tuple, prepare.preparation_counts(spark, data_dir("odd"), ("Nowhere",)).collect()))
+    assert counts.pop("surveys") > 0 and len(counts) == 6 and set(counts.values()) == {0}
