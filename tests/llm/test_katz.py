@@ -95,3 +95,10 @@ def test_pairs_of_rare_words_keep_their_counts(spark):
     model = KatzModel(spark.createDataFrame([(t,) for t in train], "text string"), common_bits=2)
     found = {r.doc_id: r.score for r in model.score(spark.createDataFrame([(1, "a b"), (2, "a d")], "doc_id long, text string")).collect()}
     assert found[1] > found[2] + 1
+
+
+def test_pairs_take_few_bytes_until_they_are_scored(spark):
+    train = [*texts(4, 3000)]
+    model = KatzModel(spark.createDataFrame([(t,) for t in train], "text string").repartition(2))
+    pairs = len({pair for t in train for pair in zip(["start", *words(t)], words(t))})
+    assert sum(len(r.data) for r in model.table.collect()) < 8 * pairs
