@@ -203,7 +203,7 @@ def setting_errors(
     """Errors on ``held_out`` of all settings that one fitted model answers."""
     fitted = regressor_stage(model)
     if family == "tree":
-        return nested_tree_errors(FlatTree.of(fitted), held_out, features, target, settings)
+        return nested_tree_errors(FlatTree.of(fitted, held_out.sparkSession), held_out, features, target, settings)
     if family == "boosted":
         # mean squared errors after one round, two rounds and so on
         after = fitted.evaluateEachIteration(model.stages[0].transform(held_out), "squared")

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pavelab.sources.storage import scratch_path
+
 #: settings that differ only in these come from the fit with the most of the first and the least of the second
 NESTED = {"tree": ("max_depth", "min_gain"), "boosted": ("n_rounds", None), "forest": (None, None)}
 
@@ -42,21 +44,17 @@ class FlatTree:
     prediction: np.ndarray
 
     @classmethod
-    def of(cls, model: DecisionTreeRegressionModel) -> FlatTree:
-        nodes: list[list] = []
-        waiting = [(model._java_obj.rootNode(), None, 0)]
-        while waiting:
-            node, parent, side = waiting.pop()
-            if parent is not None:
-                nodes[parent][side] = len(nodes)
-            inner = node.getClass().getSimpleName() == "InternalNode"
-            split = node.split() if inner else None
-            if inner:
-                waiting += [(node.leftChild(), len(nodes), 2), (node.rightChild(), len(nodes), 3)]
-            nodes.append([
-                split.featureIndex() if inner else -1, split.threshold() if inner else 0.0, -1, -1, node.gain() if inner else 0.0, node.prediction()
-            ])
-        return cls(*(np.array(column) for column in zip(*nodes, strict=True)))
+    def of(cls, model: DecisionTreeRegressionModel, spark: SparkSession) -> FlatTree:
+        """Save the tree and read all nodes at once; asking the model for each node takes minutes for deep trees."""
+        path = scratch_path(spark)
+        model.save(path)
+        split = "split.leftCategoriesOrThreshold"
+        nodes = spark.read.parquet(f"{path}/data").select(
+            "id", "split.featureIndex", F.coalesce(F.get(split, F.lit(0)), F.lit(0.0)).alias("threshold"), "leftChild", "rightChild", "gain", "prediction"
+        ).toArrow().sort_by("id")
+        # nodes are numbered from 0 on without gaps
+        feature, threshold, left, right, gain, prediction = (c.to_numpy() for c in nodes.columns[1:])
+        return cls(np.where(left < 0, -1, feature), threshold, left, right, gain, prediction)
 
     def predict(self, x: np.ndarray, max_depth: int, min_gain: float) -> np.ndarray:
         """Predictions for the rows of ``x`` as if the tree had been grown with these limits."""
