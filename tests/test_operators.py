@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pavelab import presets as P
 from pavelab.functions import is_complete, null_count, row_total
 from pavelab.operators.clean import in_states
-from pavelab.operators.integrate import merge_outer
+from pavelab.operators.integrate import enrich_complete, enrich_outer, merge_outer, region_surveys
 from pavelab.operators.sampling import label_split, random_split
 from pavelab.operators.traffic import rollup_period, union_evolving
+from pavelab.sources import load_raw_tables
 
 
 def test_one_sided_month_gives_one_row_with_nulls(spark):
@@ -98,3 +100,11 @@ def test_stage_counts_on_a_tiny_study(spark, tmp_path):
         "surveys": 3, "in_region": 3, "with_climate": 3, "with_traffic": 4,
         "missing_climate": 2, "missing_traffic": 3, "complete": 1,
     }
+
+
+def test_joins_send_no_growing_table_through_the_driver(spark, sf0001):
+    raw = load_raw_tables(spark, sf0001)
+    surveys = region_surveys(raw.rutting, P.STUDY_STATES)
+    sides = raw.climate, raw.grid_section, raw.traffic_annual
+    for rows in (enrich_complete(surveys, *sides), *enrich_outer(surveys, *sides)):
+        assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
