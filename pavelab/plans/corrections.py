@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pavelab import presets as P
 from pavelab.operators.clean import split_quarantine
-from pavelab.operators.integrate import enrich_complete, normalized_bridge, normalized_traffic, region_surveys
+from pavelab.operators.integrate import enrich_complete, growing, normalized_bridge, normalized_traffic, region_surveys
 from pavelab.plans.prepare import FEATURE_TABLE, complete_feature_rows
 from pavelab.sources import RawTables, read_stored
 from pavelab.sources.storage import save_table
@@ -28,12 +28,13 @@ def mark_touched(rows: DataFrame, changes: Mapping[str, DataFrame], grid: DataFr
     climate = [changes[t].select(*P.CLIMATE_KEYS) for t in P.CLIMATE_TABLES if t in changes]
     marked, touched = rows, F.lit(False)
     if climate:
-        months = reduce(DataFrame.union, climate).distinct().join(normalized_bridge(grid).select("MERRA_ID", *P.SECTION_KEYS), "MERRA_ID")
-        marked = marked.join(months.select(*P.SURVEY_MONTH_KEYS).distinct().withColumn("_weather", F.lit(True)), list(P.SURVEY_MONTH_KEYS), "left")
+        months = reduce(DataFrame.union, climate).distinct().join(growing(normalized_bridge(grid).select("MERRA_ID", *P.SECTION_KEYS)), "MERRA_ID")
+        months = months.select(*P.SURVEY_MONTH_KEYS).distinct().withColumn("_weather", F.lit(True))
+        marked = marked.join(growing(months), list(P.SURVEY_MONTH_KEYS), "left")
         touched |= F.col("_weather").isNotNull()
     if "traffic_annual" in changes:
         years = normalized_traffic(changes["traffic_annual"]).select(*P.TRAFFIC_KEYS).distinct()
-        marked = marked.join(years.withColumn("_traffic", F.lit(True)), list(P.TRAFFIC_KEYS), "left")
+        marked = marked.join(growing(years.withColumn("_traffic", F.lit(True))), list(P.TRAFFIC_KEYS), "left")
         touched |= F.col("_traffic").isNotNull()
     return marked.select(*[marked[c] for c in rows.columns], touched.alias("touched"))
 

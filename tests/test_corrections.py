@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pavelab import presets as P
-from pavelab.plans.corrections import apply_corrections, build_release
+from pavelab.operators.integrate import region_surveys
+from pavelab.plans.corrections import apply_corrections, build_release, mark_touched
 from pavelab.plans.prepare import complete_feature_rows
 from pavelab.sources import load_raw_tables, read_stored, write_stored
 from sqlcheck import as_multiset
@@ -40,3 +41,10 @@ def test_untouched_rows_are_carried_over(spark, sf001, tmp_path):
     write_stored(marked, spark, folder, "feature_table")
     found = apply_corrections(spark, folder, raw, {"solar": raw.climate["solar"].where("MONTH <= 6")}).collect()
     assert {(r.MONTH <= 6, r.recomputed, r[P.TARGET] == -1.0) for r in found} == {(True, True, False), (False, False, True)}
+
+
+def test_marking_rows_sends_no_record_through_the_driver(spark, sf0001):
+    raw = load_raw_tables(spark, sf0001)
+    changes = {"humidity": raw.climate["humidity"], "traffic_annual": raw.traffic_annual}
+    marked = mark_touched(region_surveys(raw.rutting, P.STUDY_STATES), changes, raw.grid_section)
+    assert "BroadcastExchange" not in marked._jdf.queryExecution().executedPlan().toString()
