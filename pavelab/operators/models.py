@@ -65,7 +65,8 @@ def regressor(family: str, target: str, seed: int = 42):
     if family == "tree":
         return DecisionTreeRegressor(featuresCol="features", labelCol=target, seed=seed)
     if family == "forest":
-        return RandomForestRegressor(featuresCol="features", labelCol=target, seed=seed, maxBins=32)
+        # With its node kept for each tree, a row does not walk down from the root again at every level.
+        return RandomForestRegressor(featuresCol="features", labelCol=target, seed=seed, maxBins=32, cacheNodeIds=True)
     if family == "boosted":
         return GBTRegressor(
             featuresCol="features", labelCol=target, seed=seed, lossType="squared", maxBins=32,

@@ -138,6 +138,16 @@ def test_seeded_fit_repeats(spark, sf001):
     assert a == b
 
 
+def test_forests_keep_the_node_of_each_row(spark, sf001):
+    train, test = models._model_input(spark, sf001)
+    pipe = M.model_pipeline("forest", P.FEATURES, P.TARGET)
+    forest = pipe.getStages()[-1].setNumTrees(5).setMaxDepth(8)
+    assert forest.getCacheNodeIds()
+    kept = pipe.fit(train).transform(test).select("prediction").collect()
+    forest.setCacheNodeIds(False)
+    assert pipe.fit(train).transform(test).select("prediction").collect() == kept
+
+
 def test_fit_partitions_grow_with_rows():
     assert M.fit_partitions(10) == 1
     assert M.fit_partitions(200_001) == 2
