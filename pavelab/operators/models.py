@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from pavelab.operators.forest_search import cross_validate_forests
 from pavelab.operators.linear_search import cross_validate
 from pavelab.operators.tree_search import FlatTree, nested_tree_errors, shared_fits
 
@@ -166,8 +167,8 @@ def tune(
     """Score every setting by the mean of its fold RMSEs, refit the best.
 
     Each error is that of a fit on the rows outside fold k, taken on fold k. Linear settings need no fits, only
-    the moments of each fold. One tree answers all depths and least gains, and one boosted ensemble all
-    numbers of rounds. The fits that are left are in flight together on one cached copy of the training
+    the moments of each fold, and forests grow where their rows meet. One tree answers all depths and least gains,
+    and one boosted ensemble all numbers of rounds. The fits that are left are in flight together on one cached copy of the training
     rows. The first of tied settings wins. Folds without rows are skipped.
     """
     pipe = model_pipeline(family, features, target, seed)
@@ -183,6 +184,8 @@ def tune(
     try:
         if family == "linear":
             metrics = cross_validate(rows, features, target, settings, fold_col)
+        elif family == "forest":
+            metrics = cross_validate_forests(rows, features, target, settings, fold_col, seed)
         else:
             folds = [k for k, in rows.select(fold_col).distinct().sort(fold_col).collect()]
             tasks = [(k, group) for group in shared_fits(family, settings) for k in folds]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from pavelab.sources.storage import scratch_path
 
-#: settings that differ only in these come from the fit with the most of the first and the least of the second
-NESTED = {"tree": ("max_depth", "min_gain"), "boosted": ("n_rounds", None), "forest": (None, None)}
+#: settings that differ only in these come from one fit, with the most of each and the least gain
+NESTED = {"tree": ("max_depth", "min_gain"), "boosted": ("n_rounds", None), "forest": ("n_trees", "max_depth")}
 
 
 def shared_fits(family: str, settings: Sequence[Mapping]) -> list[list[int]]:
@@ -27,7 +27,7 @@ def shared_fits(family: str, settings: Sequence[Mapping]) -> list[list[int]]:
     most, least = NESTED[family]
     groups: dict[tuple, list[int]] = {}
     for j, setting in enumerate(settings):
-        fixed = tuple(v for name, v in setting.items() if name not in (most, least)) if most else (j,)
+        fixed = tuple(v for name, v in setting.items() if name not in (most, least))
         groups.setdefault(fixed, []).append(j)
     return [sorted(g, key=lambda j: (-settings[j].get(most, 0), settings[j].get(least, 0))) for g in groups.values()]
 
